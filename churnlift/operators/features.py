@@ -451,9 +451,13 @@ def assemble_features(members: DataFrame, app: DataFrame, claims: DataFrame, web
 def feature_matrix(members: DataFrame, app_usage: DataFrame, claims: DataFrame,
                    web_visits: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                    all_or_nothing: bool | None = None) -> DataFrame:
-    """The 39 model features of every member of ``members``, none null."""
+    """The 39 model features of every member of ``members``, none null.
+
+    A member key that occurs twice in ``members`` fails the job at run time.
+    """
+    from churnlift.operators.quality import assert_unique_members
     return assemble_features(
-        members,
+        assert_unique_members(members),
         app_features(app_usage),
         claims_features(claims, settings),
         web_features(web_visits, settings),
