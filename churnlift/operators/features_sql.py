@@ -241,3 +241,8 @@ FROM fm"""
 
 TRAINING_TABLE_SQL = f"""WITH {LABELLED_MATRIX_CTES}
 SELECT fm.*, l.outreach, l.churn FROM fm JOIN churn_labels l USING (member_id)"""
+
+ENRICH_WEB_VISITS_SQL = f"""WITH {web_ctes('web_visits')}
+SELECT member_id, "timestamp", url, domain, category, is_own_domain, is_health_content,
+       is_diabetes_content, is_hypertension_content, is_nutrition_content
+FROM web_flags"""

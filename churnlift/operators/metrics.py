@@ -87,7 +87,9 @@ def roc_auc(scored: DataFrame, score: str = "churn_prob", label: str = "churn")
     below = negatives - F.col("cum_neg").cast("long")
     twice_pairs = (F.col("pos").cast("decimal(38,0)")
                    * (F.lit(2) * below + F.col("neg")).cast("decimal(38,0)"))
-    area = acc.agg(F.sum(twice_pairs).alias("twice"))
+    # Scalar subqueries may not sit inside an aggregate's argument when their
+    # plan is not deterministic (model scores): project first, then sum.
+    area = acc.select(twice_pairs.alias("_pairs")).agg(F.sum("_pairs").alias("twice"))
     return area.select(
         F.when((positives > 0) & (negatives > 0),
                F.col("twice").cast("double") / (F.lit(2.0) * positives * negatives))

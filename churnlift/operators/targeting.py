@@ -116,9 +116,10 @@ def knee(values: DataFrame, value_col: str = "weighted_uplift", cost: float = 0.
     vmax = stats.select(F.col("vmax").cast("double")).scalar()
     total = stats.select(F.col("total").cast("double")).scalar()
     threshold = (hi - lo) / (n_rows - 1)
-    above = net.agg(
-        F.count(F.when(F.col("v").cast("double") >= threshold, 1)).alias("m"),
-        F.sum(F.when(F.col("v").cast("double") >= threshold, F.col("v"))).alias("y_m"),
+    marked = net.select("v", (F.col("v").cast("double") >= threshold).alias("_above"))
+    above = marked.agg(
+        F.count(F.when(F.col("_above"), 1)).alias("m"),
+        F.sum(F.when(F.col("_above"), F.col("v"))).alias("y_m"),
     )
     k = F.greatest(F.lit(1).cast("bigint"), F.col("m"))
     y_k = F.when(F.col("m") >= 1, F.col("y_m").cast("double")).otherwise(vmax)

@@ -119,3 +119,10 @@ SELECT * FROM (WITH {SCORING_MATRIX_CTES} SELECT 'scoring' AS population, member
 UPSERT_MEMBER_SCORES_SQL = ESTIMATE_CATE_SQL
 
 WRITE_OUTREACH_CSV_SQL = SELECT_TOP_N_SQL
+
+STREAM_INPUT_VALIDATION_SQL = "SELECT \"table\", reason, CAST(rows AS BIGINT) AS rows FROM (\n" + \
+    "\nUNION ALL\n".join([
+        _log_checks("test_app_usage", "test_members", True),
+        _log_checks("test_claims", "test_members", False),
+        _log_checks("test_web_visits", "test_members", True),
+    ]) + "\n) WHERE rows > 0"

@@ -27,6 +27,8 @@ from churnlift.sources.tables import Population, load_population
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
 
 @dataclass
 class TrainedModel:
@@ -69,6 +71,10 @@ def train(spark: SparkSession, population: Population,
         balance = me.class_balance(table)
         pos_weight = balance.select("pos_weight").first()["pos_weight"]
         rows = table.join(split.where(F.col("split") == "train").select("member_id"), "member_id")
+        # Boosting runs several small jobs per round; size the partitions by
+        # rows so that small populations do not pay for idle tasks.
+        members = balance.select("members").first()["members"]
+        rows = rows.repartition(max(1, -(-members // ROWS_PER_TRAINING_PARTITION)))
         model = SLearner.fit(rows, pos_weight, params)
         model.save(spark, path)
         log.info("trained churn model saved to %s", path)
