@@ -115,7 +115,8 @@ def knee(values: DataFrame, value_col: str = "weighted_uplift", cost: float = 0.
     lo = stats.select("lo").scalar()
     vmax = stats.select(F.col("vmax").cast("double")).scalar()
     total = stats.select(F.col("total").cast("double")).scalar()
-    threshold = (hi - lo) / (n_rows - 1)
+    # One member, or equal extremes, leave no curve: the divisions give null.
+    threshold = F.try_divide(hi - lo, (n_rows - 1).cast("double"))
     marked = net.select("v", (F.col("v").cast("double") >= threshold).alias("_above"))
     above = marked.agg(
         F.count(F.when(F.col("_above"), 1)).alias("m"),
@@ -124,9 +125,10 @@ def knee(values: DataFrame, value_col: str = "weighted_uplift", cost: float = 0.
     k = F.greatest(F.lit(1).cast("bigint"), F.col("m"))
     y_k = F.when(F.col("m") >= 1, F.col("y_m").cast("double")).otherwise(vmax)
     span = hi - lo
-    d_k = (y_k - lo) / span - (k - 1).cast("double") / (n_rows - 1)
-    d_n = (total - lo) / span - F.lit(1.0)
-    has_knee = (n_rows >= 2) & (span != 0) & (d_n < d_k - F.lit(1.0) / (n_rows - 1))
+    steps = (n_rows - 1).cast("double")
+    d_k = F.try_divide(y_k - lo, span) - F.try_divide((k - 1).cast("double"), steps)
+    d_n = F.try_divide(total - lo, span) - F.lit(1.0)
+    has_knee = (n_rows >= 2) & (span != 0) & (d_n < d_k - F.try_divide(F.lit(1.0), steps))
     return above.select(
         F.lit(float(cost)).alias("cost_per_member"),
         F.when(has_knee, k).cast("bigint").alias("n"),
