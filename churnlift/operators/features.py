@@ -95,12 +95,17 @@ def observation_windows(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 class Window_:
-    """Scalar-subquery columns for a one-row window frame."""
+    """The bounds of a one-row window frame as fields of one scalar subquery.
+
+    One struct-valued subquery (instead of one per bound) means one scan of
+    the log for its window, reused wherever a bound is referenced.
+    """
 
     def __init__(self, window: DataFrame):
-        self.first = window.select("first_day").scalar()
-        self.last = window.select("last_day").scalar()
-        self.span = window.select("span_days").scalar()
+        bounds = window.select(F.struct("first_day", "last_day", "span_days")).scalar()
+        self.first = bounds.getField("first_day")
+        self.last = bounds.getField("last_day")
+        self.span = bounds.getField("span_days")
 
 
 # --------------------------------------------------------------------------

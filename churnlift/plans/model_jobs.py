@@ -250,3 +250,30 @@ def end_to_end_outreach(spark: SparkSession, folder: str, output_csv: str | None
     log.info("scoring population effects: %s", me.effect_summary(scoring_effects).first())
     csv = output_csv or work_dir(spark, "outreach", unique=True)
     return score_outreach(spark, population, trained.model, csv)
+
+
+def tenure_band(days: str = "days_since_signup"):
+    """Tenure band label: under 180 days, 180 to 364, 365 and over."""
+    d = F.col(days)
+    return (F.when(d < 180, F.lit("under_180")).when(d < 365, F.lit("180_to_364"))
+            .otherwise(F.lit("365_and_over")))
+
+
+def model_cate_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Trained-model effect summary of labelled members per tenure band.
+
+    Outreach is expected to help newer members most; a model that never
+    splits on the treatment shows zero effects in every band.
+    """
+    trained = _trained(spark, folder)
+    effects = trained.model.effects(trained.table, carry=["days_since_signup"]) \
+        .withColumn("tenure_band", tenure_band())
+    return me.effect_summary(effects, group="tenure_band")
+
+
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each of the 40 model inputs in the fitted booster (sums to 1)."""
+    model = _trained(spark, folder).model
+    weights = model.pipeline.stages[-1].featureImportances.toArray()
+    rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(model.input_names, weights))]
+    return spark.createDataFrame(rows, "position int, name string, importance double")
