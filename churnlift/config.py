@@ -133,6 +133,9 @@ class ModelParams:
     seed: int = 42
     validation_share: float = 0.2
     checkpoint_interval: int = 10
+    # Node-id caching pays off for deep trees only; depth-4 trees are cheaper
+    # to ship to the executors at each level.
+    cache_node_ids: bool = False
     extra: dict = field(default_factory=dict)
 
 

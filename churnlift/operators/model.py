@@ -121,7 +121,7 @@ class SLearner:
             featureSubsetStrategy=params.feature_subset,
             minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
             seed=params.seed, checkpointInterval=params.checkpoint_interval,
-            cacheNodeIds=True, **params.extra,
+            cacheNodeIds=params.cache_node_ids, **params.extra,
         )
         model = Pipeline(stages=[assembler, gbt]).fit(weighted)
         return cls(model, input_names)

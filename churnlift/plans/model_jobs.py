@@ -93,14 +93,14 @@ def observed_scores(trained: TrainedModel) -> DataFrame:
         "member_id", "split", "churn", "outreach", F.col("churn_prob").alias("p_observed"))
 
 
-def training_report(trained: TrainedModel) -> dict:
+def training_report(trained: TrainedModel, effects: DataFrame | None = None) -> dict:
     """Metrics the training job reports: class balance, AUCs, class report, effects."""
     observed = observed_scores(trained)
     balance = me.class_balance(trained.table).first().asDict()
     aucs = model_metrics_frame(observed).first().asDict()
     validation = predicted(observed.where(F.col("split") == "validation"))
     report = [r.asDict() for r in me.classification_report(validation).collect()]
-    effects = trained.model.effects(trained.table)
+    effects = effects if effects is not None else trained.model.effects(trained.table)
     summary = me.effect_summary(effects).first().asDict()
     result = {"class_balance": balance, "auc": aucs, "classification_report": report,
               "cate_summary": summary}
@@ -204,10 +204,11 @@ def resume_scoring_from_saved_model(spark: SparkSession, folder: str, model_path
 
 
 def score_outreach(spark: SparkSession, population: Population, model: SLearner,
-                   output_csv: str | None = None, settings: Settings = DEFAULT_SETTINGS
-                   ) -> DataFrame:
+                   output_csv: str | None = None, settings: Settings = DEFAULT_SETTINGS,
+                   weighted: DataFrame | None = None) -> DataFrame:
     """Score, weight, rank and cut at the knee; optionally write the list as CSV."""
-    weighted = sj.weighted_population(population, model, settings)
+    if weighted is None:
+        weighted = sj.weighted_population(population, model, settings)
     ranked = tg.rank_members(weighted)
     selected = sj.outreach_selection(ranked)
     if output_csv:
@@ -231,9 +232,11 @@ def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Training job: per labelled member split, label, outreach, fitted and counterfactual scores."""
     trained = _trained(spark, folder)
-    training_report(trained)
+    # Score every labelled member once: the report and the output read these rows.
+    effects = trained.model.effects(trained.table).checkpoint(eager=True)
+    training_report(trained, effects)
     observed = observed_scores(trained)
-    effects = trained.model.effects(trained.table).select(
+    effects = effects.select(
         "member_id", "churn_prob_no_outreach", "churn_prob_with_outreach", "cate")
     return observed.join(effects, "member_id").select(
         "member_id", "split", "churn", "outreach", "p_observed", "churn_prob_no_outreach",
@@ -246,10 +249,11 @@ def end_to_end_outreach(spark: SparkSession, folder: str, output_csv: str | None
     trained = _trained(spark, folder)
     training_report(trained)
     population = load_population(spark, folder, False)
-    scoring_effects = score_with_model(spark, population, trained.model)
-    log.info("scoring population effects: %s", me.effect_summary(scoring_effects).first())
+    # Score the scoring population once: the effect summary and the ranking share it.
+    weighted = sj.weighted_population(population, trained.model).checkpoint(eager=True)
+    log.info("scoring population effects: %s", me.effect_summary(weighted).first())
     csv = output_csv or work_dir(spark, "outreach", unique=True)
-    return score_outreach(spark, population, trained.model, csv)
+    return score_outreach(spark, population, trained.model, csv, weighted=weighted)
 
 
 def tenure_band(days: str = "days_since_signup"):

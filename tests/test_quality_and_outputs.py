@@ -104,3 +104,17 @@ def test_accumulate_replay_does_not_double_count(spark):
     table.accumulate(second, {"n": "sum"}, version=1)
     assert sorted(map(tuple, table.read().collect()), key=str) == \
         sorted([(1, 5), (2, 1), (None, 1)], key=str)
+
+
+def test_csv_inputs_bind_by_name_like_parquet(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="csv-inputs-")
+    for name in ("churn_labels", "claims"):
+        table = read_table(spark, sf_dir, name)
+        # Reversed column order: binding must go by header name, not position.
+        table.select(*reversed(table.columns)).write.option("header", True) \
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS") \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+            .csv(f"{folder}/{name}.csv")
+        back = read_table(spark, folder, name, fmt="csv")
+        assert back.schema == table.schema
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
