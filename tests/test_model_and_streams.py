@@ -120,3 +120,19 @@ def test_web_features_stream_over_several_batches_equals_batch_job(spark, sf_dir
     streamed = tables.web_features()
     batch = fe.web_features(read_table(spark, sf_dir, "web_visits"))
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch, streamed.columns))
+
+
+def test_streamed_outreach_list_equals_batch_list(spark, sf_dir, small_model):
+    from churnlift.plans import model_jobs as mj
+    model, _ = small_model
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    model.save(spark, path)
+    batch = mj.score_outreach_list(spark, sf_dir, model_path=path)
+    streamed = st.stream_score_outreach(spark, sf_dir, tempfile.mkdtemp(prefix="state-") + "/s",
+                                        model_path=path)
+    assert streamed.columns == batch.columns
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
+    ranks = sorted(r.rank for r in batch.collect())
+    assert ranks == list(range(1, len(ranks) + 1))
+    resumed = mj.resume_scoring_from_saved_model(spark, sf_dir, model_path=path)
+    assert resumed.count() == read_table(spark, sf_dir, "test_members").count()
