@@ -167,11 +167,13 @@ def app_features(app_usage: DataFrame) -> DataFrame:
 # Member table
 # --------------------------------------------------------------------------
 
-def member_features(members: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def member_features(members: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Tenure in whole days at the cut-off and the new and mature flags.
 
     Signups after the cut-off keep their negative tenure and count as new; a
-    missing signup date gives tenure 0 and neither flag.
+    missing signup date gives tenure 0 and neither flag.  ``carry`` names
+    member-table columns (such as labels) to pass through unchanged.
     """
     gap = whole_days_before(F.col("signup_date"), settings.cutoff)
     known = F.col("signup_date").isNotNull()
@@ -180,6 +182,7 @@ def member_features(members: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
         F.coalesce(gap, F.lit(0)).cast("bigint").alias("days_since_signup"),
         flag(known & (gap <= settings.new_member_days)).alias("is_new_member"),
         flag(known & (gap >= settings.mature_member_days)).alias("is_mature_member"),
+        *carry,
     )
 
 
@@ -430,7 +433,8 @@ def interaction_columns(settings: Settings = DEFAULT_SETTINGS,
 
 def assemble_features(members: DataFrame, app: DataFrame, claims: DataFrame, web: DataFrame,
                       settings: Settings = DEFAULT_SETTINGS,
-                      all_or_nothing: bool | None = None) -> DataFrame:
+                      all_or_nothing: bool | None = None,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Left-join the per-source features to the member spine, fill 0, add interactions.
 
     The spine decides which members exist: log-only members are left out and
@@ -439,23 +443,25 @@ def assemble_features(members: DataFrame, app: DataFrame, claims: DataFrame, web
     spine moves for the joins (or adaptive execution broadcasts a side it has
     measured to be small).
     """
-    spine = member_features(members, settings)
+    spine = member_features(members, settings, carry)
     joined = (spine.join(app, "member_id", "left")
               .join(claims, "member_id", "left")
               .join(web, "member_id", "left"))
     filled = [F.col("member_id")]
     for name in FEATURE_COLUMNS[:31]:
         filled.append(F.coalesce(F.col(name), F.lit(0)).cast(feature_type(name)).alias(name))
-    base = joined.select(filled)
+    base = joined.select(*filled, *carry)
     if all_or_nothing is not None:
         base = base.withColumn("num_priority_conditions",
                                condition_count(settings, all_or_nothing))
-    return base.select("*", *interaction_columns(settings, all_or_nothing))
+    keep = [F.col(c) for c in base.columns if c not in carry]
+    return base.select(*keep, *interaction_columns(settings, all_or_nothing), *carry)
 
 
 def feature_matrix(members: DataFrame, app_usage: DataFrame, claims: DataFrame,
                    web_visits: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                   all_or_nothing: bool | None = None) -> DataFrame:
+                   all_or_nothing: bool | None = None,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The 39 model features of every member of ``members``, none null.
 
     A member key that occurs twice in ``members`` fails the job at run time.
@@ -468,22 +474,35 @@ def feature_matrix(members: DataFrame, app_usage: DataFrame, claims: DataFrame,
         web_features(web_visits, settings),
         settings,
         all_or_nothing,
+        carry,
     )
 
 
 def population_features(population, settings: Settings = DEFAULT_SETTINGS,
-                        all_or_nothing: bool | None = None) -> DataFrame:
+                        all_or_nothing: bool | None = None,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Feature matrix of a :class:`~churnlift.sources.tables.Population`."""
     return feature_matrix(population.members, population.app_usage, population.claims,
-                          population.web_visits, settings, all_or_nothing)
+                          population.web_visits, settings, all_or_nothing, carry)
 
 
 def interaction_features(matrix: DataFrame) -> DataFrame:
     return matrix.select("member_id", *INTERACTION_COLUMNS)
 
 
-def training_table(matrix: DataFrame, members: DataFrame) -> DataFrame:
-    """Model rows: key, 39 features, outreach (input 40) and the churn label."""
-    labels = member_labels(members)
-    return matrix.join(labels, "member_id", "left").select(
-        "member_id", *FEATURE_COLUMNS, "outreach", "churn")
+def training_table(matrix: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Model rows: key, 39 features, outreach (input 40) and the churn label.
+
+    Labels carried through the member spine are used as they are; otherwise
+    they are joined from ``members``.
+    """
+    if not {"outreach", "churn"} <= set(matrix.columns):
+        matrix = matrix.join(member_labels(members), "member_id", "left")
+    return matrix.select("member_id", *FEATURE_COLUMNS,
+                         F.col("outreach").cast("int"), F.col("churn").cast("int"))
+
+
+def population_training_table(population, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Training rows of a labelled population, labels carried through the spine."""
+    return training_table(population_features(population, settings,
+                                              carry=("outreach", "churn")))

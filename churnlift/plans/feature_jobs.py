@@ -166,8 +166,7 @@ def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
-    lab = _labelled(spark, folder)
-    return fe.training_table(fe.population_features(lab), lab.members)
+    return fe.population_training_table(_labelled(spark, folder))
 
 
 def feature_population_shift(spark: SparkSession, folder: str) -> DataFrame:

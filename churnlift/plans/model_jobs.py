@@ -62,8 +62,7 @@ def train(spark: SparkSession, population: Population,
     and the effects all read the same frozen rows.
     """
     ensure_checkpoint_dir(spark)
-    table = fe.training_table(fe.population_features(population, settings),
-                              population.members).checkpoint(eager=True)
+    table = fe.population_training_table(population, settings).checkpoint(eager=True)
     split = stratified_split(table, params.validation_share, params.seed)
     path = model_folder(spark, population, params)
     model = _try_load(spark, path) if reuse else None

@@ -60,7 +60,7 @@ def labelled_predictions(population: Population, scorer=None,
                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Probability and class of each labelled member under its recorded outreach."""
     scorer = scorer or RuleScorer()
-    table = fe.training_table(fe.population_features(population, settings), population.members)
+    table = fe.population_training_table(population, settings)
     return predict_churn(scorer.observed(table))
 
 

@@ -35,7 +35,7 @@ def test_split_quotas_and_determinism(spark, sf_dir):
 @pytest.fixture(scope="module")
 def small_model(spark, sf_dir):
     pop = load_population(spark, sf_dir, True)
-    table = fe.training_table(fe.population_features(pop), pop.members).cache()
+    table = fe.population_training_table(pop).cache()
     # A short fit keeps the test quick; the round trip does not depend on size.
     return SLearner.fit(table, 3.0, ModelParams(max_iter=5)), table
 
