@@ -27,7 +27,18 @@ from churnlift.sources.tables import Population, load_population
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+# Boosting runs several small jobs per round.  Partitions of a few thousand
+# rows keep tasks busier than their scheduling cost; beyond one partition per
+# core, partitions grow instead of multiplying.
+MIN_ROWS_PER_TRAINING_PARTITION = 5_000
+MAX_ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    by_work = -(-rows // MIN_ROWS_PER_TRAINING_PARTITION)
+    by_cores = max(spark.sparkContext.defaultParallelism,
+                   -(-rows // MAX_ROWS_PER_TRAINING_PARTITION))
+    return max(1, min(by_work, by_cores))
 
 
 @dataclass
@@ -70,10 +81,8 @@ def train(spark: SparkSession, population: Population,
         balance = me.class_balance(table)
         pos_weight = balance.select("pos_weight").first()["pos_weight"]
         rows = table.join(split.where(F.col("split") == "train").select("member_id"), "member_id")
-        # Boosting runs several small jobs per round; size the partitions by
-        # rows so that small populations do not pay for idle tasks.
         members = balance.select("members").first()["members"]
-        rows = rows.repartition(max(1, -(-members // ROWS_PER_TRAINING_PARTITION)))
+        rows = rows.repartition(training_partitions(spark, members))
         model = SLearner.fit(rows, pos_weight, params)
         model.save(spark, path)
         log.info("trained churn model saved to %s", path)
