@@ -1,7 +1,7 @@
 """Input checks and population profiles.
 
 * ``data_quality_report``: rows, columns, nulls per column and repeated rows.
-* ``validate_logs`` / ``validate_members``: rows a feature job sets aside
+* ``validate_log`` / ``validate_members``: rows a feature job sets aside
   (null member, null time), rejects (repeated member keys) or cannot attach
   (log rows of members absent from the member table).
 * ``population_overlap``: member keys shared by two populations.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from churnlift.config import FEATURE_COLUMNS
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -54,7 +54,7 @@ def table_quality(name: str, df: DataFrame) -> DataFrame:
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union_all([table_quality(name, df) for name, df in tables.items()])
+    return union_all([table_quality(name, df) for name, df in tables.items()])
 
 
 def log_reasons(log: DataFrame, has_time: bool) -> Column:
@@ -118,7 +118,7 @@ def assert_unique_members(members: DataFrame, name: str = "member table") -> Dat
 def population_overlap(direction: str, members: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     """Distinct member keys of ``members`` that occur in any of ``others``."""
     keys = members.select("member_id").where(F.col("member_id").isNotNull()).distinct()
-    other_keys = _union_all([o.select("member_id") for o in others]) \
+    other_keys = union_all([o.select("member_id") for o in others]) \
         .where(F.col("member_id").isNotNull()).distinct()
     shared = keys.join(other_keys, "member_id", "left_semi").agg(F.count(F.lit(1)).alias("n"))
     return shared.select(F.lit(direction).alias("direction"),

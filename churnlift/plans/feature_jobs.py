@@ -55,9 +55,10 @@ def input_validation(spark: SparkSession, folder: str, quarantine: str | None =
                      ) -> DataFrame:
     """Rows per table and reason that feature jobs set aside or must reject.
 
-    With ``quarantine``, null-member and null-time log rows are also written
-    there with their table and reason.
+    Null-member and null-time log rows are written with their table and
+    reason to ``quarantine`` (default: a new folder under the shared folder).
     """
+    quarantine = quarantine or work_dir(spark, "quarantine", unique=True)
     parts, held = [], []
     for prefix, member_table in (("", "churn_labels"), ("test_", "test_members")):
         members = read_table(spark, folder, member_table)
@@ -67,9 +68,8 @@ def input_validation(spark: SparkSession, folder: str, quarantine: str | None =
             log = read_table(spark, folder, name)
             parts.append(qa.validate_log(name, log, members, has_time))
             held.append(qa.quarantine_rows(name, log, has_time))
-    if quarantine:
-        qa._union_all(held).write.mode("overwrite").partitionBy("table").parquet(quarantine)
-    return qa._union_all(parts)
+    qa.union_all(held).write.mode("overwrite").partitionBy("table").parquet(quarantine)
+    return qa.union_all(parts)
 
 
 def population_overlap_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,12 +227,13 @@ def score_outreach(spark: SparkSession, population: Population, model: SLearner,
 
 def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None = None,
                         output_csv: str | None = None) -> DataFrame:
-    """Scoring job: the trained model's outreach list cut at the knee."""
+    """Scoring job: the trained model's outreach list cut at the knee, also written as CSV."""
     if model_path is None:
         model_path = _trained(spark, folder).path
     model = load_saved_model(spark, model_path)
     population = load_population(spark, folder, False)
-    result = score_outreach(spark, population, model, output_csv)
+    csv = output_csv or work_dir(spark, "outreach", unique=True)
+    result = score_outreach(spark, population, model, csv)
     log.info("outreach size: %s", result.count())
     return result
 
