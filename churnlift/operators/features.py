@@ -50,6 +50,7 @@ DOUBLE_FEATURES = {
 
 
 def feature_type(name: str) -> str:
+    """Spark SQL type of a feature column: bigint counts, double ratios, int flags."""
     if name in LONG_FEATURES:
         return "bigint"
     if name in DOUBLE_FEATURES:
@@ -249,6 +250,7 @@ def condition_count(settings: Settings = DEFAULT_SETTINGS, all_or_nothing: bool
 
 
 def claims_features(claims: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Claims features of every member with claim lines."""
     return claims_features_from_partials(claims_partials(claims), settings)
 
 
@@ -348,6 +350,7 @@ def web_partials(web_visits: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
 
 def web_window_from_partials(partials: DataFrame) -> DataFrame:
+    """Window of the web log from its member-day partials (null members included)."""
     days = partials.where(F.col("day").isNotNull())
     return days.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).select(
         "first_day", "last_day",
@@ -396,6 +399,7 @@ def web_features_from_partials(partials: DataFrame, window: DataFrame) -> DataFr
 
 
 def web_features(web_visits: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Web features of every signed-in member of the log."""
     return web_features_from_partials(web_partials(web_visits, settings), web_window(web_visits))
 
 
@@ -487,6 +491,7 @@ def population_features(population, settings: Settings = DEFAULT_SETTINGS,
 
 
 def interaction_features(matrix: DataFrame) -> DataFrame:
+    """The eight interaction columns of a feature matrix, with the key."""
     return matrix.select("member_id", *INTERACTION_COLUMNS)
 
 

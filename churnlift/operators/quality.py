@@ -23,6 +23,7 @@ from churnlift.config import FEATURE_COLUMNS
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames with the same columns, matched by name."""
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -54,6 +55,7 @@ def table_quality(name: str, df: DataFrame) -> DataFrame:
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Quality rows of every named table."""
     return union_all([table_quality(name, df) for name, df in tables.items()])
 
 

@@ -100,6 +100,7 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """App sessions per member and calendar day of the training app log."""
     return fe.daily_sessions(read_table(spark, folder, "app_usage"))
 
 
@@ -111,38 +112,47 @@ def observation_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-member app volume, frequency, recency, last-week activity and trend."""
     return fe.app_features(read_table(spark, folder, "app_usage"))
 
 
 def member_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure at the cut-off and the new and mature flags of each labelled member."""
     return fe.member_features(read_table(spark, folder, "churn_labels"))
 
 
 def member_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn label and recorded outreach of each labelled member."""
     return fe.member_labels(read_table(spark, folder, "churn_labels"))
 
 
 def url_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain and first path segment of each training web visit."""
     return fe.url_parts(read_table(spark, folder, "web_visits"))
 
 
 def domain_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Own-domain and health-content flags of each training web visit."""
     return fe.domain_flags(read_table(spark, folder, "web_visits"))
 
 
 def content_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes, hypertension and nutrition flags of each training web visit."""
     return fe.content_topics(read_table(spark, folder, "web_visits"))
 
 
 def claims_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-member claim counts, priority condition flags and diagnosis recency."""
     return fe.claims_features(read_table(spark, folder, "claims"))
 
 
 def web_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-member web volume, content shares, topic counts, recency and trend."""
     return fe.web_features(read_table(spark, folder, "web_visits"))
 
 
 def priority_condition_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain and all-or-nothing counts of priority conditions per claimant."""
     return fe.priority_condition_count(read_table(spark, folder, "claims"))
 
 
@@ -162,10 +172,12 @@ def feature_matrix_true_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight cross-source features of each labelled member."""
     return fe.interaction_features(fe.population_features(_labelled(spark, folder)))
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows of the labelled population: 39 features, outreach and churn."""
     return fe.population_training_table(_labelled(spark, folder))
 
 

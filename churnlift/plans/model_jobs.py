@@ -35,6 +35,7 @@ MAX_ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
 def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Number of partitions for boosting over ``rows`` training rows."""
     by_work = -(-rows // MIN_ROWS_PER_TRAINING_PARTITION)
     by_cores = max(spark.sparkContext.defaultParallelism,
                    -(-rows // MAX_ROWS_PER_TRAINING_PARTITION))
@@ -52,6 +53,7 @@ class TrainedModel:
 
 
 def model_folder(spark: SparkSession, population: Population, params: ModelParams) -> str:
+    """Folder of the model fitted on these inputs with these settings."""
     tables = {"churn_labels": population.members, "app_usage": population.app_usage,
               "claims": population.claims, "web_visits": population.web_visits}
     return work_dir(spark, "models", fingerprint(tables, params))
@@ -117,6 +119,7 @@ def training_report(trained: TrainedModel, effects: DataFrame | None = None) ->
 
 
 def predicted(observed: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add the predicted class: 1 when the observed probability exceeds ``threshold``."""
     return observed.withColumn("predicted_churn",
                                F.when(F.col("p_observed") > threshold, 1).otherwise(0))
 
@@ -159,10 +162,12 @@ def model_cate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Training AUC, validation AUC and their gap for the trained model."""
     return model_metrics_frame(observed_scores(_trained(spark, folder)))
 
 
 def model_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation class report of the trained model at threshold 0.5."""
     observed = observed_scores(_trained(spark, folder))
     return me.classification_report(predicted(observed.where(F.col("split") == "validation")))
 
@@ -178,6 +183,7 @@ def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_pr_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall by threshold of the trained model on validation members."""
     observed = observed_scores(_trained(spark, folder))
     return me.pr_curve(observed.where(F.col("split") == "validation"), "p_observed")
 

@@ -46,6 +46,7 @@ def weighted_population(population: Population, scorer=None,
 
 def ranked_population(population: Population, scorer=None, cost_per_member: float | None = None,
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Weighted uplift of every member, ranked; with a cost, the running net value too."""
     ranked = tg.rank_members(weighted_population(population, scorer, settings), cost_per_member)
     return ranked
 
@@ -172,14 +173,17 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC points of rule-based churn probabilities of labelled members."""
     return me.roc_curve(labelled_predictions(_population(spark, folder, True)))
 
 
 def pr_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall by threshold of rule-based churn probabilities."""
     return me.pr_curve(labelled_predictions(_population(spark, folder, True)))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Class report of rule-based predictions of labelled members at 0.5."""
     return me.classification_report(labelled_predictions(_population(spark, folder, True)))
 
 
