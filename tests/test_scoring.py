@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from churnlift.operators import metrics as me
@@ -133,3 +134,28 @@ def test_class_balance_fails_on_a_single_class(spark):
 def test_plans_have_no_python_udf(spark, sf_dir):
     plan = sj.select_top_n(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+_values_strategy = st.lists(
+    st.one_of(st.none(), st.integers(-50, 200).map(lambda i: i / 100)), min_size=0, max_size=40)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=_values_strategy)
+def test_knee_and_running_sums_match_brute_force(spark, values):
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "member_id long, weighted_uplift double")
+    present = [v for v in values if v is not None]
+    expected_n = _brute_knee(present) if present else None
+    assert tg.optimal_n(df).first().n == expected_n
+    ranked = tg.cumulative_uplift(df, 0.0, buckets=3).collect()
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    total = None
+    by_rank = {r.rank: r for r in ranked}
+    for rank, (key, value) in enumerate(ordered, start=1):
+        if value is not None:
+            total = (total or 0) + value
+        got = by_rank[rank]
+        assert got.member_id == key
+        assert (got.cumulative_uplift is None and total is None) or \
+            got.cumulative_uplift == pytest.approx(total)
