@@ -177,12 +177,22 @@ class SLearner:
 
 
 def fingerprint(tables: dict[str, DataFrame], params: ModelParams) -> str:
-    """A key for a fitted model: input row counts, an XOR of label-row hashes, settings."""
+    """A key for a fitted model: the input files and the settings.
+
+    Each table contributes the number, total size, latest modification time
+    and a hash of the paths of its files, read through the ``binaryFile``
+    source without reading file contents; any rewrite of an input changes
+    the key.  Frames not backed by files fall back to their row count.
+    """
     parts = [repr(params)]
     for name in sorted(tables):
         df = tables[name]
-        if name == "churn_labels":
-            row = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first()
+        files = df.inputFiles()
+        if files:
+            meta = df.sparkSession.read.format("binaryFile").load(files).select(
+                "path", "length", "modificationTime")
+            row = meta.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+                           F.bit_xor(F.xxhash64("path"))).first()
         else:
             row = df.agg(F.count(F.lit(1))).first()
         parts.append(f"{name}={tuple(row)}")
