@@ -25,12 +25,6 @@ from churnlift.session import ensure_checkpoint_dir
 BUCKET = "_bucket"
 
 
-def bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def freeze_ranges(df: DataFrame, order_by: Sequence[Column], buckets: int | None = None) -> DataFrame:
     """Range-partition on ``order_by``, tag each row with its bucket, checkpoint.
 
@@ -38,9 +32,14 @@ def freeze_ranges(df: DataFrame, order_by: Sequence[Column], buckets: int | None
     sort values cannot straddle buckets in an undefined way.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    nb = bucket_count(df, buckets)
-    ranged = df.repartitionByRange(nb, *order_by).withColumn(BUCKET, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    if buckets:
+        ranged = df.repartitionByRange(int(buckets), *order_by)
+    else:
+        # Without a fixed count, adaptive execution merges neighbouring ranges
+        # up to its advisory partition size; merged ranges stay in order, so
+        # partition ids remain ordered buckets sized by the data.
+        ranged = df.repartitionByRange(*order_by)
+    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def rank_and_accumulate(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank",
