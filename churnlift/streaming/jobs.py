@@ -27,7 +27,7 @@ from churnlift.config import DEFAULT_SETTINGS, FEATURE_COLUMNS, Settings
 from churnlift.operators import features as fe
 from churnlift.operators import quality as qa
 from churnlift.operators import targeting as tg
-from churnlift.session import work_dir
+from churnlift.session import ensure_checkpoint_dir, work_dir
 from churnlift.sources.outputs import KeyedTable
 from churnlift.sources.tables import (APP_SCHEMA, CLAIMS_SCHEMA, WEB_SCHEMA, bind_columns,
                                       read_table, struct_of)
@@ -227,9 +227,11 @@ def stream_input_validation(spark: SparkSession, folder: str, state_dir: str | N
     dynamic overwrite, so a replayed batch replaces its own output.
     """
     root = _state_root(spark, "input_validation", state_dir)
+    ensure_checkpoint_dir(spark)
     members = read_table(spark, folder, "test_members")
+    # The member keys are fixed for the run: compute them once, not per batch.
     known = members.select("member_id").where(F.col("member_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
+        .withColumn("_known", F.lit(True)).checkpoint(eager=True)
     for name, columns, has_time in SCORING_LOGS:
         def handle(batch: DataFrame, batch_id: int, name=name, has_time=has_time) -> None:
             reason = qa.log_reasons(batch, has_time)
