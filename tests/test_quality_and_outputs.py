@@ -118,3 +118,12 @@ def test_csv_inputs_bind_by_name_like_parquet(spark, sf_dir):
         back = read_table(spark, folder, name, fmt="csv")
         assert back.schema == table.schema
         assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_feature_tables_rerun_replaces_rows(spark):
+    small = scale_dir("sf0.001")
+    destination = tempfile.mkdtemp(prefix="features-") + "/t"
+    first = fj.write_feature_tables(spark, small, destination).count()
+    again = fj.write_feature_tables(spark, small, destination)
+    assert again.count() == first
+    assert again.groupBy("population", "member_id").count().where("count > 1").count() == 0
