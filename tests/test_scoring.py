@@ -159,3 +159,10 @@ def test_knee_and_running_sums_match_brute_force(spark, values):
         assert got.member_id == key
         assert (got.cumulative_uplift is None and total is None) or \
             got.cumulative_uplift == pytest.approx(total)
+
+
+def test_roc_curve_area_equals_exact_auc(spark, sf_dir):
+    points = sorted((r.fpr, r.tpr) for r in sj.roc_curve(spark, sf_dir).collect())
+    assert points[0] == (0.0, 0.0) and points[-1] == pytest.approx((1.0, 1.0))
+    area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(points, points[1:]))
+    assert area == pytest.approx(sj.roc_auc(spark, sf_dir).first().auc)
