@@ -3,10 +3,12 @@
 ``Window.orderBy(...)`` with no partition moves every row into one task.  Here
 the rows are range-partitioned on the sort key instead, and the partitioning
 is frozen with a reliable checkpoint, so that every later step sees the same
-bucket of each row even after a lost executor forces a recomputation.  Within
-a bucket an ordinary window numbers and accumulates; per-bucket totals (one
-row per bucket, so bounded by the bucket count, never by the data) are turned
-into offsets and broadcast back.
+bucket of each row even after a lost executor forces a recomputation.  Rows are
+sorted inside each bucket before the checkpoint, so plain ranks come from each
+row's position in its bucket without a further shuffle; running sums use an
+ordinary window per bucket.  Per-bucket totals (one row per bucket, so bounded
+by the bucket count, never by the data) are turned into offsets and broadcast
+back.
 
 Running sums are accumulated as ``DECIMAL(38, scale)``.  Decimal addition is
 exact and associative, so the result does not depend on how rows were split
@@ -39,7 +41,28 @@ def freeze_ranges(df: DataFrame, order_by: Sequence[Column], buckets: int | None
         # up to its advisory partition size; merged ranges stay in order, so
         # partition ids remain ordered buckets sized by the data.
         ranged = df.repartitionByRange(*order_by)
-    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+    # Sorted inside each bucket before the checkpoint: a checkpointed partition
+    # is read back in the order it was written.
+    return (ranged.sortWithinPartitions(*order_by)
+            .withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True))
+
+
+# ``monotonically_increasing_id`` keeps the record number within a partition
+# in its lower 33 bits.
+_ROW_IN_PARTITION_MASK = (1 << 33) - 1
+
+
+def _rank_only(frozen: DataFrame, columns: Sequence[str], rank_col: str) -> DataFrame:
+    """Ranks from positions in the frozen, sorted buckets: no window, no shuffle of rows."""
+    positioned = frozen.withColumn(
+        "_pos", (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK))) + 1)
+    sizes = frozen.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket: a tiny frame, so a global window over it is cheap.
+    offsets = sizes.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"))
+    return positioned.join(F.broadcast(offsets), BUCKET).select(
+        *[F.col(c) for c in columns],
+        (F.col("_off_n") + F.col("_pos")).cast("bigint").alias(rank_col))
 
 
 def rank_and_accumulate(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank",
@@ -52,6 +75,8 @@ def rank_and_accumulate(df: DataFrame, order_by: Sequence[Column], rank_col: str
     (BIGINT) and each running sum (DOUBLE).
     """
     sums = sums or {}
+    if not sums:
+        return _rank_only(freeze_ranges(df, order_by, buckets), df.columns, rank_col)
     decimal = f"decimal(38,{scale})"
     staged = df.select("*", *[v.cast(decimal).alias(f"_v_{k}") for k, v in sums.items()])
     frozen = freeze_ranges(staged, order_by, buckets)

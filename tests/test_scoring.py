@@ -166,3 +166,14 @@ def test_roc_curve_area_equals_exact_auc(spark, sf_dir):
     assert points[0] == (0.0, 0.0) and points[-1] == pytest.approx((1.0, 1.0))
     area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(points, points[1:]))
     assert area == pytest.approx(sj.roc_auc(spark, sf_dir).first().auc)
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 4, 16])
+def test_plain_ranks_follow_the_total_order(spark, buckets):
+    rows = [(i, float((i * 31) % 7) if i % 6 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "member_id long, weighted_uplift double").repartition(7)
+    ranked = rank_and_accumulate(df, tg.uplift_order(), "rank", buckets=buckets)
+    got = [r.member_id for r in sorted(ranked.collect(), key=lambda r: r.rank)]
+    expected = [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
+    assert got == expected
+    assert sorted(r.rank for r in ranked.collect()) == list(range(1, 501))
