@@ -45,7 +45,7 @@ DATA_QUALITY_REPORT_SQL = "SELECT \"table\", \"column\", CAST(rows AS BIGINT) AS
         _quality(t, c) for t, c in TABLE_COLUMNS.items()) + "\n)"
 
 
-def _log_checks(log: str, members: str, has_time: bool) -> str:
+def _log_reason_counts(log: str, members: str, has_time: bool) -> str:
     time_reason = ("WHEN \"timestamp\" IS NULL THEN 'null_time' " if has_time else "")
     return f"""SELECT '{log}' AS "table", reason, count(*) AS rows FROM (
   SELECT CASE WHEN l.member_id IS NULL THEN 'null_member' {time_reason}
@@ -54,7 +54,7 @@ def _log_checks(log: str, members: str, has_time: bool) -> str:
   FROM {log} l) WHERE reason IS NOT NULL GROUP BY reason"""
 
 
-def _member_checks(members: str) -> str:
+def _member_reason_counts(members: str) -> str:
     return f"""SELECT '{members}' AS "table", 'null_member' AS reason, count(*) AS rows
 FROM {members} WHERE member_id IS NULL
 UNION ALL
@@ -65,11 +65,11 @@ SELECT '{members}', 'repeated_member', coalesce(sum(n), 0) FROM (
 
 INPUT_VALIDATION_SQL = "SELECT \"table\", reason, CAST(rows AS BIGINT) AS rows FROM (\n" + \
     "\nUNION ALL\n".join([
-        _member_checks("churn_labels"), _log_checks("app_usage", "churn_labels", True),
-        _log_checks("claims", "churn_labels", False), _log_checks("web_visits", "churn_labels", True),
-        _member_checks("test_members"), _log_checks("test_app_usage", "test_members", True),
-        _log_checks("test_claims", "test_members", False),
-        _log_checks("test_web_visits", "test_members", True),
+        _member_reason_counts("churn_labels"), _log_reason_counts("app_usage", "churn_labels", True),
+        _log_reason_counts("claims", "churn_labels", False), _log_reason_counts("web_visits", "churn_labels", True),
+        _member_reason_counts("test_members"), _log_reason_counts("test_app_usage", "test_members", True),
+        _log_reason_counts("test_claims", "test_members", False),
+        _log_reason_counts("test_web_visits", "test_members", True),
     ]) + "\n) WHERE rows > 0"
 
 POPULATION_OVERLAP_CHECK_SQL = """
@@ -122,7 +122,7 @@ WRITE_OUTREACH_CSV_SQL = SELECT_TOP_N_SQL
 
 STREAM_INPUT_VALIDATION_SQL = "SELECT \"table\", reason, CAST(rows AS BIGINT) AS rows FROM (\n" + \
     "\nUNION ALL\n".join([
-        _log_checks("test_app_usage", "test_members", True),
-        _log_checks("test_claims", "test_members", False),
-        _log_checks("test_web_visits", "test_members", True),
+        _log_reason_counts("test_app_usage", "test_members", True),
+        _log_reason_counts("test_claims", "test_members", False),
+        _log_reason_counts("test_web_visits", "test_members", True),
     ]) + "\n) WHERE rows > 0"
