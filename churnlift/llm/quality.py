@@ -76,7 +76,8 @@ def text_measures(docs: DataFrame, prefix: str = "") -> DataFrame:
     # Hashes of 2, 4 and then 8 words, each from two of the step before.
     for reach in (1, 2, 4):
         step = step.withColumn(name("hashes"), F.expr(
-            f"transform({at['hashes']}, (x, i) -> xxhash64(x, get({at['hashes']}, i + {reach})))"))
+            f"zip_with({at['hashes']}, slice({at['hashes']}, {reach + 1}, cast({size} as int)), "
+            "(x, y) -> xxhash64(x, y))"))
     step = step.withColumn(name("windows"), F.expr(
         f"slice({at['hashes']}, 1, cast(greatest({size} - {WINDOW - 1}, 0) as int))")).drop(name("hashes"))
     # Most texts repeat nothing; only the others are sorted.
