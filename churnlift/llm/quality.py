@@ -189,8 +189,11 @@ def keep_fit_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     prefix = "_quality_"
     model = learn(text_measures(docs.select("text"), prefix), prefix)
-    measured = text_measures(docs, prefix)
-    fit = ~fails_base(prefix) & (model.probability(votes(prefix)) >= threshold)
+    # Spark does not move a filter below a row number.  Further down, it would repeat
+    # every measure for each of its uses.
+    row = f"{prefix}row"
+    measured = text_measures(docs, prefix).withColumn(row, F.monotonically_increasing_id())
+    fit = ~fails_base(prefix) & (model.probability(votes(prefix)) >= threshold) & (F.col(row) >= 0)
     return measured.filter(fit).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
