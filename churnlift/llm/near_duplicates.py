@@ -43,6 +43,11 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
+def _distance(a: int, b: int) -> int:
+    """Differing bits of two signed 64-bit integers."""
+    return ((a ^ b) & 0xFFFFFFFFFFFFFFFF).bit_count()
+
+
 class BKTree:
     """Integers by Hamming distance."""
 
@@ -53,7 +58,7 @@ class BKTree:
     def add(self, value: int) -> None:
         at = self.root
         while value != at:
-            distance = (value ^ at).bit_count()
+            distance = _distance(value, at)
             below = self.children[at]
             if distance not in below:
                 below[distance] = value
@@ -65,7 +70,7 @@ class BKTree:
         waiting = [self.root]
         while waiting:
             at = waiting.pop()
-            distance = (value ^ at).bit_count()
+            distance = _distance(value, at)
             if distance <= radius:
                 yield at
             waiting += [child for edge, child in self.children[at].items()
