@@ -25,7 +25,9 @@ def whole_days_before(ts: Column, cutoff: dt.datetime) -> Column:
     Noon on the day before a midnight cut-off gives 0 and a time on the
     cut-off day gives -1, unlike ``datediff`` on calendar dates.  Null stays null.
     """
-    micros = F.timestamp_diff("MICROSECOND", ts, F.lit(cutoff).cast("timestamp_ntz"))
+    # From text, since a datetime literal would pass through the machine's time zone.
+    wall_clock = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", ts, wall_clock)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 

@@ -205,7 +205,7 @@ def exact_median(values: DataFrame, value: str, key: str = "member_id",
     low = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
     high = F.col("_first") + F.floor(F.col("_n") / 2)
     if group:
-        joined = ranked.join(F.broadcast(sizes), group)
+        joined = ranked.join(sizes, group)
     else:
         n = sizes.select("_n").scalar()
         first = sizes.select("_first").scalar()

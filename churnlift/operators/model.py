@@ -17,6 +17,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -64,11 +65,11 @@ def stratified_split(members: DataFrame, validation_share: float = 0.2, seed: in
     n0 = n - n1
     validation = F.ceil(F.lit(validation_share) * n)
     train = n - validation
-    exact1 = train * n1 / n
-    exact0 = train * n0 / n
-    floor1, floor0 = F.floor(exact1), F.floor(exact0)
+    # Whole numbers and remainders: a double would lose places of large products.
+    frac1, frac0 = (train * n1) % n, (train * n0) % n
+    floor1 = F.round((train * n1 - frac1) / n).cast("bigint")
+    floor0 = F.round((train * n0 - frac0) / n).cast("bigint")
     leftover = train - floor1 - floor0
-    frac1, frac0 = exact1 - floor1, exact0 - floor0
     churner_gets = (leftover > 0) & (frac1 >= frac0)
     quota1 = floor1 + F.when(churner_gets, leftover).otherwise(0)
     quota0 = floor0 + F.when(churner_gets, 0).otherwise(leftover)
@@ -165,6 +166,17 @@ class SLearner:
         names = spark.createDataFrame([(n,) for n in self.input_names], "value string")
         names.coalesce(1).write.mode("overwrite").text(f"{path}/{INPUT_NAMES_FILE}")
 
+    @classmethod
+    def is_saved(cls, spark: SparkSession, path: str) -> bool:
+        """Whether a whole model lies in the folder; the input names are written last."""
+        try:
+            spark.read.text(f"{path}/{INPUT_NAMES_FILE}")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SLearner":
         pipeline = PipelineModel.load(f"{path}/{PIPELINE_DIR}")
@@ -176,24 +188,23 @@ class SLearner:
         return cls(pipeline, names)
 
 
-def fingerprint(tables: dict[str, DataFrame], params: ModelParams) -> str:
-    """A key for a fitted model: the input files and the settings.
+def fingerprint(tables: dict[str, DataFrame], *settings: object) -> str:
+    """A key for a fitted model: the input files and everything that was set.
 
     Each table contributes the number, total size, latest modification time
-    and a hash of the paths of its files, read through the ``binaryFile``
-    source without reading file contents; any rewrite of an input changes
-    the key.  Frames not backed by files fall back to their row count.
+    and a hash of the paths of its files, summed up on the executors without
+    reading a column; any rewrite of an input changes the key.  Frames not
+    backed by files contribute their row count.
     """
-    parts = [repr(params)]
+    parts = [repr(s) for s in settings]
     for name in sorted(tables):
         df = tables[name]
-        files = df.inputFiles()
-        if files:
-            meta = df.sparkSession.read.format("binaryFile").load(files).select(
-                "path", "length", "modificationTime")
-            row = meta.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
-                           F.bit_xor(F.xxhash64("path"))).first()
-        else:
+        try:
+            files = df.select("_metadata.file_path", "_metadata.file_size",
+                              "_metadata.file_modification_time").distinct()
+            row = files.agg(F.count(F.lit(1)), F.sum("file_size"), F.max("file_modification_time"),
+                            F.bit_xor(F.xxhash64("file_path"))).first()
+        except AnalysisException:
             row = df.agg(F.count(F.lit(1))).first()
         parts.append(f"{name}={tuple(row)}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]

@@ -27,21 +27,6 @@ from churnlift.sources.tables import Population, load_population
 
 log = logging.getLogger(__name__)
 
-# Boosting runs several small jobs per round.  Partitions of a few thousand
-# rows keep tasks busier than their scheduling cost; beyond one partition per
-# core, partitions grow instead of multiplying.
-MIN_ROWS_PER_TRAINING_PARTITION = 5_000
-MAX_ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """Number of partitions for boosting over ``rows`` training rows."""
-    by_work = -(-rows // MIN_ROWS_PER_TRAINING_PARTITION)
-    by_cores = max(spark.sparkContext.defaultParallelism,
-                   -(-rows // MAX_ROWS_PER_TRAINING_PARTITION))
-    return max(1, min(by_work, by_cores))
-
-
 @dataclass
 class TrainedModel:
     """A fitted S-learner with the split it was fitted on and where it is stored."""
@@ -52,18 +37,19 @@ class TrainedModel:
     path: str
 
 
-def model_folder(spark: SparkSession, population: Population, params: ModelParams) -> str:
-    """Folder of the model fitted on these inputs with these settings."""
+def model_folder(spark: SparkSession, population: Population, params: ModelParams,
+                 settings: Settings = DEFAULT_SETTINGS) -> str:
+    """Folder of the model fitted on these inputs with these parameters and settings."""
     tables = {"churn_labels": population.members, "app_usage": population.app_usage,
               "claims": population.claims, "web_visits": population.web_visits}
-    return work_dir(spark, "models", fingerprint(tables, params))
+    return work_dir(spark, "models", fingerprint(tables, params, settings))
 
 
-def _try_load(spark: SparkSession, path: str) -> SLearner | None:
-    try:
-        return SLearner.load(spark, path)
-    except Exception:  # a missing or partial folder means "not trained yet"
-        return None
+def trained_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the model of these inputs is saved; it is fitted only if it is not there yet."""
+    population = load_population(spark, folder, True)
+    path = model_folder(spark, population, DEFAULT_MODEL_PARAMS)
+    return path if SLearner.is_saved(spark, path) else train(spark, population).path
 
 
 def train(spark: SparkSession, population: Population,
@@ -77,14 +63,16 @@ def train(spark: SparkSession, population: Population,
     ensure_checkpoint_dir(spark)
     table = fe.population_training_table(population, settings).checkpoint(eager=True)
     split = stratified_split(table, params.validation_share, params.seed)
-    path = model_folder(spark, population, params)
-    model = _try_load(spark, path) if reuse else None
+    path = model_folder(spark, population, params, settings)
+    # A damaged model is an error, never a reason to fit and overwrite it.
+    model = SLearner.load(spark, path) if reuse and SLearner.is_saved(spark, path) else None
     if model is None:
         balance = me.class_balance(table)
         pos_weight = balance.select("pos_weight").first()["pos_weight"]
         rows = table.join(split.where(F.col("split") == "train").select("member_id"), "member_id")
-        members = balance.select("members").first()["members"]
-        rows = rows.repartition(training_partitions(spark, members))
+        # Row sampling is seeded by partition: a fixed number of sorted partitions
+        # gives the same model on every cluster.
+        rows = rows.repartition(params.partitions, "member_id").sortWithinPartitions("member_id")
         model = SLearner.fit(rows, pos_weight, params)
         model.save(spark, path)
         log.info("trained churn model saved to %s", path)
@@ -190,8 +178,7 @@ def model_pr_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train (or find) the model, make sure it is saved; its 40 input names by position."""
-    trained = _trained(spark, folder)
-    names = load_saved_model(spark, trained.path).input_names
+    names = load_saved_model(spark, trained_model_path(spark, folder)).input_names
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)],
                                  "position int, name string")
 
@@ -207,10 +194,7 @@ def resume_scoring_from_saved_model(spark: SparkSession, folder: str, model_path
                                     ) -> DataFrame:
     """Load a saved model and its input names and score every member to be scored."""
     if model_path is None:
-        model_path = model_folder(spark, load_population(spark, folder, True),
-                                  DEFAULT_MODEL_PARAMS)
-        if _try_load(spark, model_path) is None:
-            _trained(spark, folder)
+        model_path = trained_model_path(spark, folder)
     model = load_saved_model(spark, model_path)
     effects = score_with_model(spark, load_population(spark, folder, False), model)
     return effects.select("member_id", "churn_prob_no_outreach", "churn_prob_with_outreach",
@@ -235,7 +219,7 @@ def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None
                         output_csv: str | None = None) -> DataFrame:
     """Scoring job: the trained model's outreach list cut at the knee, also written as CSV."""
     if model_path is None:
-        model_path = _trained(spark, folder).path
+        model_path = trained_model_path(spark, folder)
     model = load_saved_model(spark, model_path)
     population = load_population(spark, folder, False)
     csv = output_csv or work_dir(spark, "outreach", unique=True)
@@ -292,7 +276,7 @@ def model_cate_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each of the 40 model inputs in the fitted booster (sums to 1)."""
-    model = _trained(spark, folder).model
+    model = load_saved_model(spark, trained_model_path(spark, folder))
     weights = model.pipeline.stages[-1].featureImportances.toArray()
     rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(model.input_names, weights))]
     return spark.createDataFrame(rows, "position int, name string, importance double")

@@ -58,7 +58,7 @@ def read_ranked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 class KeyedTable:
     """A table keyed by columns, replaced version by version under one folder."""
 
-    POINTER = "_current"
+    COMMITS = "_commits"
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark = spark
@@ -71,17 +71,23 @@ class KeyedTable:
     def _pointer(self) -> tuple[int, int] | None:
         """(current version, version it was built from) or None for an empty table."""
         try:
-            row = self.spark.read.text(f"{self.root}/{self.POINTER}").first()
-        except AnalysisException:
-            return None
-        if row is None:
-            return None
-        current, base = row.value.split(",")
-        return int(current), int(base)
-
-    def _set_pointer(self, version: int, base: int) -> None:
-        (self.spark.createDataFrame([(f"{version},{base}",)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{self.root}/{self.POINTER}"))
+            commits = self.spark.read.text(f"{self.root}/{self.COMMITS}/*")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        version = F.split("value", ",").cast("array<bigint>")
+        row = commits.agg(F.max(version).alias("newest")).first()
+        return None if row.newest is None else tuple(row.newest)
+
+    def _commit(self, version: int, base: int) -> None:
+        """Make a version the current one.
+
+        Every version has a commit of its own, so a stop at any moment leaves
+        the versions before it as they were.
+        """
+        (self.spark.createDataFrame([(f"{version},{base}",)], "value string").coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/{self.COMMITS}/{version:012d}"))
 
     def version(self) -> int | None:
         pointer = self._pointer()
@@ -116,7 +122,7 @@ class KeyedTable:
         if pointer is not None:
             base = pointer[1] if pointer[0] >= version else pointer[0]
         rows.write.mode("overwrite").parquet(self._version_path(version))
-        self._set_pointer(version, base)
+        self._commit(version, base)
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace the rows of existing keys."""

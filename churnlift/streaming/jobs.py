@@ -41,17 +41,20 @@ _rebuild_lock = threading.Lock()
 
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, columns: dict,
-                    files_per_batch: int = 1, glob: str | None = None) -> DataFrame:
+                    bytes_per_batch: int = 1 << 30, glob: str | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``folder`` in arrival order.
 
-    ``glob`` selects the table's files among others in the folder; by default
-    the single file ``{name}.parquet``.
+    The table is ``{name}.parquet``, a file or a folder of part files; a missing
+    one is an error.  With ``glob``, the table's files are those in ``folder``
+    that match it, and there may be none yet.
     """
-    stream = (spark.readStream.schema(struct_of(columns))
-              .option("pathGlobFilter", glob or f"{name}.parquet")
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(folder))
-    return bind_columns(stream, columns, name)
+    reader = (spark.readStream.schema(struct_of(columns))
+              .option("maxBytesPerTrigger", bytes_per_batch))
+    if glob:
+        return bind_columns(reader.option("pathGlobFilter", glob).parquet(folder), columns, name)
+    read_table(spark, folder, name, columns=columns)
+    # A stream takes a single file only by a pattern; this one matches nothing else.
+    return bind_columns(reader.parquet(f"{folder}/{name}.parque[t]"), columns, name)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -303,7 +306,7 @@ def stream_score_outreach(spark: SparkSession, folder: str, state_dir: str | Non
 
     root = _state_root(spark, "score_outreach", state_dir)
     if model_path is None:
-        model_path = mj._trained(spark, folder).path
+        model_path = mj.trained_model_path(spark, folder)
     model = mj.load_saved_model(spark, model_path)
     members = read_table(spark, folder, "test_members")
     largest = tg.max_tenure(fe.member_features(members))
