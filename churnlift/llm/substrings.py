@@ -252,7 +252,11 @@ def remove_repeated_passages(docs: DataFrame, as_text: bool = True) -> DataFrame
                     names=["doc_id", "n_words", "n_removed", result])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(spans, "text_key", "left").select("doc_id", "text", "runs").mapInArrow(
+    # The second key has the runs shuffled once more.  Only then can Spark split the many
+    # copies of one text among tasks.
+    spread = F.xxhash64("text_key").alias("spread")
+    joined = texts.select("*", spread).join(spans.select("*", spread), ["text_key", "spread"], "left")
+    return joined.select("doc_id", "text", "runs").mapInArrow(
         cut, f"doc_id {kind}, n_words long, n_removed long, {result} string")
 
 
