@@ -65,11 +65,12 @@ def fit(flags: np.ndarray, labels: list[str]) -> LanguageModel:
     """Kernel ridge regression on Nyström features; the texts must come in random order."""
     languages = sorted(set(labels))
     landmarks = flags[:LANDMARKS]
-    own = _normal(landmarks).astype("f8")
-    values, vectors = np.linalg.eigh(own @ own.T)
+    own = _normal(landmarks)
+    values, vectors = np.linalg.eigh((own @ own.T).astype("f8"))
     used = values > 1e-6 * values[-1]
     map_ = vectors[:, used] / np.sqrt(values[used])
-    features = (_normal(flags) @ own.T) @ map_
+    # In slices: the flags of all texts as numbers would take hundreds of megabytes.
+    features = np.concatenate([_normal(flags[i:i + 128]) @ own.T for i in range(0, len(flags), 128)]) @ map_
     targets = np.array([[1.0 if x == y else -1.0 for y in languages] for x in labels])
     # Every language weighs the same, however many texts it has.
     weight = np.array([1 / labels.count(x) for x in labels])[:, None] * len(labels) / len(languages)
