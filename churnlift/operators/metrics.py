@@ -59,6 +59,44 @@ def roc_curve(scored: DataFrame, score: str = "churn_prob", label: str = "churn"
     return origin.unionByName(points)
 
 
+def _churns_prevented(members: Column, contacted: Column, contacted_churners: Column,
+                      other_churners: Column) -> Column:
+    """Churners expected among the contacted at the rate of the others, less those seen."""
+    expected = F.try_divide(other_churners * contacted, (members - contacted).cast("double"))
+    return F.coalesce(expected, F.lit(0.0)) - contacted_churners
+
+
+def qini_curve(scored: DataFrame, effect: str = "cate", treatment: str = "outreach",
+               label: str = "churn") -> DataFrame:
+    """Churns prevented among the members at or above every distinct effect.
+
+    ``random_qini`` is what as many members drawn at random would give.  A first
+    row with null threshold holds zeros.  The rows must be frozen: they are read twice.
+    """
+    parts = {
+        "members": F.count(F.lit(1)),
+        "contacted": F.count_if(F.col(treatment) == 1),
+        "contacted_churners": F.count_if((F.col(treatment) == 1) & (F.col(label) == 1)),
+        "other_churners": F.count_if((F.col(treatment) == 0) & (F.col(label) == 1)),
+    }
+    counts = scored.groupBy(F.col(effect).alias("threshold")).agg(
+        *[v.alias(f"n_{k}") for k, v in parts.items()])
+    totals = scored.agg(*[v.alias(k) for k, v in parts.items()])
+    everyone = totals.select("members").scalar()
+    overall = totals.select(_churns_prevented(*[F.col(k) for k in parts])).scalar()
+    running = rank_and_accumulate(counts, [F.col("threshold").desc_nulls_last()], "_r",
+                                  {k: F.col(f"n_{k}") for k in parts}, scale=0)
+    points = running.select(
+        "threshold", *[F.col(k).cast("bigint").alias(k) for k in parts],
+        _churns_prevented(*[F.col(k) for k in parts]).alias("qini"),
+        (F.col("members") / everyone * overall).alias("random_qini"))
+    origin = scored.sparkSession.range(1).select(
+        F.lit(None).cast("double").alias("threshold"),
+        *[F.lit(0).cast("bigint").alias(k) for k in parts],
+        F.lit(0.0).alias("qini"), F.lit(0.0).alias("random_qini"))
+    return origin.unionByName(points)
+
+
 def pr_curve(scored: DataFrame, score: str = "churn_prob", label: str = "churn") -> DataFrame:
     """Precision and recall at every distinct score, plus the (recall 0, precision 1) end."""
     totals = _class_totals(scored, label)

@@ -45,7 +45,7 @@ def load_scoring_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, nulls per column and repeated rows of all eight inputs."""
-    return qa.data_quality_report({n: read_table(spark, folder, n) for n in ALL_TABLES})
+    return qa.data_quality_report({n: read_table(spark, folder, n, extras=True) for n in ALL_TABLES})
 
 
 LOGS = (("app_usage", True), ("claims", False), ("web_visits", True))

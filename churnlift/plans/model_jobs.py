@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,15 @@ from churnlift.operators import targeting as tg
 from churnlift.operators.model import SLearner, fingerprint, stratified_split
 from churnlift.plans import scoring_jobs as sj
 from churnlift.session import ensure_checkpoint_dir, work_dir
+from churnlift.sources.outputs import write_ranked_csv
 from churnlift.sources.tables import Population, load_population
 
 log = logging.getLogger(__name__)
 
+REPORT_DIR = "report"
+REPORT_SCHEMA = "report string, item string, value double"
+
+
 @dataclass
 class TrainedModel:
     """A fitted S-learner with the split it was fitted on and where it is stored."""
@@ -45,11 +51,12 @@ def model_folder(spark: SparkSession, population: Population, params: ModelParam
     return work_dir(spark, "models", fingerprint(tables, params, settings))
 
 
-def trained_model_path(spark: SparkSession, folder: str) -> str:
+def trained_model_path(spark: SparkSession, folder: str,
+                       params: ModelParams = DEFAULT_MODEL_PARAMS) -> str:
     """Where the model of these inputs is saved; it is fitted only if it is not there yet."""
     population = load_population(spark, folder, True)
-    path = model_folder(spark, population, DEFAULT_MODEL_PARAMS)
-    return path if SLearner.is_saved(spark, path) else train(spark, population).path
+    path = model_folder(spark, population, params)
+    return path if SLearner.is_saved(spark, path) else train(spark, population, params).path
 
 
 def train(spark: SparkSession, population: Population,
@@ -84,26 +91,72 @@ def load_saved_model(spark: SparkSession, path: str) -> SLearner:
     return SLearner.load(spark, path)
 
 
-def observed_scores(trained: TrainedModel) -> DataFrame:
-    """Split, label, outreach and probability under the recorded outreach per member."""
-    scored = trained.model.observed(trained.table)
-    return scored.join(trained.split.select("member_id", "split"), "member_id").select(
-        "member_id", "split", "churn", "outreach", F.col("churn_prob").alias("p_observed"))
+def labelled_scores(trained: TrainedModel) -> DataFrame:
+    """Split, label, outreach, tenure and all model scores of every labelled member.
 
+    The rows are scored once and frozen: metrics, curves and summaries share them.
+    """
+    table = trained.table.withColumn("recorded_outreach", F.col("outreach"))
+    effects = trained.model.effects(table, carry=["churn", "recorded_outreach", "days_since_signup"])
+    p_observed = F.when(F.col("outreach") == 1, F.col("churn_prob_with_outreach")) \
+        .otherwise(F.col("churn_prob_no_outreach"))
+    return (effects.withColumnRenamed("recorded_outreach", "outreach")
+            .withColumn("p_observed", p_observed)
+            .join(trained.split.select("member_id", "split"), "member_id").checkpoint(eager=True))
 
-def training_report(trained: TrainedModel, effects: DataFrame | None = None) -> dict:
-    """Metrics the training job reports: class balance, AUCs, class report, effects."""
-    observed = observed_scores(trained)
-    balance = me.class_balance(trained.table).first().asDict()
-    aucs = model_metrics_frame(observed).first().asDict()
-    validation = predicted(observed.where(F.col("split") == "validation"))
-    report = [r.asDict() for r in me.classification_report(validation).collect()]
-    effects = effects if effects is not None else trained.model.effects(trained.table)
-    summary = me.effect_summary(effects).first().asDict()
-    result = {"class_balance": balance, "auc": aucs, "classification_report": report,
-              "cate_summary": summary}
-    log.info("training report: %s", result)
-    return result
+
+def write_report(spark: SparkSession, path: str, frames: dict[str, DataFrame]) -> None:
+    """Store small result frames as JSON lines of report, item and value.
+
+    A row's text columns name its items: precision of class 1 is ``1.precision``.
+    """
+    rows = []
+    for report, frame in frames.items():
+        for row in frame.collect():
+            label = "".join(f"{v}." for v in row if isinstance(v, str))
+            rows += [(report, label + name, None if value is None else float(value))
+                     for name, value in row.asDict().items() if not isinstance(value, str)]
+    spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").json(path)
+    log.info("report stored in %s: %s", path, rows)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored report, or None if there is none."""
+    try:
+        rows = spark.read.schema(REPORT_SCHEMA).json(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return None if rows.isEmpty() else rows
+
+
+def training_report(trained: TrainedModel, scores: DataFrame | None = None) -> DataFrame:
+    """Class balance, AUCs, validation class report and effects, stored beside the model.
+
+    A model has one report: it is computed once and read back later.
+    """
+    spark, path = trained.table.sparkSession, f"{trained.path}/{REPORT_DIR}"
+    if read_report(spark, path) is None:
+        scores = labelled_scores(trained) if scores is None else scores
+        validation = predicted(scores.where(F.col("split") == "validation"))
+        write_report(spark, path, {
+            "class_balance": me.class_balance(trained.table),
+            "auc": model_metrics_frame(scores),
+            "classification_report": me.classification_report(validation),
+            "cate_summary": me.effect_summary(scores),
+        })
+    return read_report(spark, path)
+
+
+def reported_model_path(spark: SparkSession, folder: str,
+                        params: ModelParams = DEFAULT_MODEL_PARAMS) -> str:
+    """Where the model of these inputs and its report are; made only if they are not there yet."""
+    population = load_population(spark, folder, True)
+    path = model_folder(spark, population, params)
+    if not SLearner.is_saved(spark, path) or read_report(spark, f"{path}/{REPORT_DIR}") is None:
+        training_report(train(spark, population, params))
+    return path
 
 
 def predicted(observed: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -137,32 +190,37 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
                             DEFAULT_MODEL_PARAMS.seed)
 
 
-def train_s_learner(spark: SparkSession, folder: str) -> DataFrame:
+def train_s_learner(spark: SparkSession, folder: str,
+                    params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Fit the S-learner; every labelled member with split, label and fitted probability."""
-    return observed_scores(_trained(spark, folder)).select("member_id", "split", "churn",
-                                                           "p_observed")
+    return labelled_scores(_trained(spark, folder, params)).select("member_id", "split", "churn",
+                                                                   "p_observed")
 
 
-def model_cate(spark: SparkSession, folder: str) -> DataFrame:
+def model_cate(spark: SparkSession, folder: str,
+               params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Trained-model probabilities without and with outreach, and the effect, per labelled member."""
-    trained = _trained(spark, folder)
+    trained = _trained(spark, folder, params)
     return trained.model.effects(trained.table)
 
 
-def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def model_metrics(spark: SparkSession, folder: str,
+                  params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Training AUC, validation AUC and their gap for the trained model."""
-    return model_metrics_frame(observed_scores(_trained(spark, folder)))
+    return model_metrics_frame(labelled_scores(_trained(spark, folder, params)))
 
 
-def model_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+def model_classification_report(spark: SparkSession, folder: str,
+                                params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Validation class report of the trained model at threshold 0.5."""
-    observed = observed_scores(_trained(spark, folder))
+    observed = labelled_scores(_trained(spark, folder, params))
     return me.classification_report(predicted(observed.where(F.col("split") == "validation")))
 
 
-def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+def model_roc_curve(spark: SparkSession, folder: str,
+                    params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """ROC points of the trained model per split, each starting at (0, 0)."""
-    observed = observed_scores(_trained(spark, folder))
+    observed = labelled_scores(_trained(spark, folder, params))
     parts = []
     for name in ("train", "validation"):
         curve = me.roc_curve(observed.where(F.col("split") == name), "p_observed")
@@ -170,15 +228,17 @@ def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def model_pr_curve(spark: SparkSession, folder: str) -> DataFrame:
+def model_pr_curve(spark: SparkSession, folder: str,
+                   params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Precision and recall by threshold of the trained model on validation members."""
-    observed = observed_scores(_trained(spark, folder))
+    observed = labelled_scores(_trained(spark, folder, params))
     return me.pr_curve(observed.where(F.col("split") == "validation"), "p_observed")
 
 
-def save_model(spark: SparkSession, folder: str) -> DataFrame:
+def save_model(spark: SparkSession, folder: str,
+               params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Train (or find) the model, make sure it is saved; its 40 input names by position."""
-    names = load_saved_model(spark, trained_model_path(spark, folder)).input_names
+    names = load_saved_model(spark, trained_model_path(spark, folder, params)).input_names
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)],
                                  "position int, name string")
 
@@ -201,58 +261,44 @@ def resume_scoring_from_saved_model(spark: SparkSession, folder: str, model_path
                           "cate")
 
 
-def score_outreach(spark: SparkSession, population: Population, model: SLearner,
-                   output_csv: str | None = None, settings: Settings = DEFAULT_SETTINGS,
-                   weighted: DataFrame | None = None) -> DataFrame:
-    """Score, weight, rank and cut at the knee; optionally write the list as CSV."""
-    if weighted is None:
-        weighted = sj.weighted_population(population, model, settings)
-    ranked = tg.rank_members(weighted)
-    selected = sj.outreach_selection(ranked)
-    if output_csv:
-        from churnlift.sources.outputs import write_ranked_csv
-        write_ranked_csv(selected, output_csv)
-    return selected
-
-
 def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None = None,
                         output_csv: str | None = None) -> DataFrame:
-    """Scoring job: the trained model's outreach list cut at the knee, also written as CSV."""
+    """Scoring job: the trained model's outreach list cut at the knee, also written as CSV.
+
+    The effects of the population and the size of the list are stored beside
+    the CSV folder, in a folder of the same name with ``_report`` at its end.
+    """
+    ensure_checkpoint_dir(spark)
     if model_path is None:
         model_path = trained_model_path(spark, folder)
     model = load_saved_model(spark, model_path)
-    population = load_population(spark, folder, False)
-    csv = output_csv or work_dir(spark, "outreach", unique=True)
-    result = score_outreach(spark, population, model, csv)
-    log.info("outreach size: %s", result.count())
-    return result
+    # Members are scored once: the summary, the ranking and the knee share the rows.
+    weighted = sj.weighted_population(load_population(spark, folder, False), model) \
+        .checkpoint(eager=True)
+    selected = sj.outreach_selection(tg.rank_members(weighted))
+    csv = (output_csv or work_dir(spark, "outreach", unique=True)).rstrip("/")
+    write_ranked_csv(selected, csv)
+    write_report(spark, f"{csv}_report", {
+        "cate_summary": me.effect_summary(weighted),
+        "outreach_list": selected.agg(F.count(F.lit(1)).alias("members"))})
+    return selected
 
 
-def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_churn_model(spark: SparkSession, folder: str,
+                      params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Training job: per labelled member split, label, outreach, fitted and counterfactual scores."""
-    trained = _trained(spark, folder)
-    # Score every labelled member once: the report and the output read these rows.
-    effects = trained.model.effects(trained.table).checkpoint(eager=True)
-    training_report(trained, effects)
-    observed = observed_scores(trained)
-    effects = effects.select(
-        "member_id", "churn_prob_no_outreach", "churn_prob_with_outreach", "cate")
-    return observed.join(effects, "member_id").select(
+    trained = _trained(spark, folder, params)
+    scores = labelled_scores(trained)
+    training_report(trained, scores)
+    return scores.select(
         "member_id", "split", "churn", "outreach", "p_observed", "churn_prob_no_outreach",
         "churn_prob_with_outreach", "cate")
 
 
-def end_to_end_outreach(spark: SparkSession, folder: str, output_csv: str | None = None
-                        ) -> DataFrame:
+def end_to_end_outreach(spark: SparkSession, folder: str, output_csv: str | None = None,
+                        params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Train on the labelled population, then score the scoring population and cut the list."""
-    trained = _trained(spark, folder)
-    training_report(trained)
-    population = load_population(spark, folder, False)
-    # Score the scoring population once: the effect summary and the ranking share it.
-    weighted = sj.weighted_population(population, trained.model).checkpoint(eager=True)
-    log.info("scoring population effects: %s", me.effect_summary(weighted).first())
-    csv = output_csv or work_dir(spark, "outreach", unique=True)
-    return score_outreach(spark, population, trained.model, csv, weighted=weighted)
+    return score_outreach_list(spark, folder, reported_model_path(spark, folder, params), output_csv)
 
 
 def tenure_band(days: str = "days_since_signup"):
@@ -262,21 +308,28 @@ def tenure_band(days: str = "days_since_signup"):
             .otherwise(F.lit("365_and_over")))
 
 
-def model_cate_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
+def model_cate_by_tenure_band(spark: SparkSession, folder: str,
+                              params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Trained-model effect summary of labelled members per tenure band.
 
     Outreach is expected to help newer members most; a model that never
     splits on the treatment shows zero effects in every band.
     """
-    trained = _trained(spark, folder)
-    effects = trained.model.effects(trained.table, carry=["days_since_signup"]) \
-        .withColumn("tenure_band", tenure_band())
-    return me.effect_summary(effects, group="tenure_band")
+    scores = labelled_scores(_trained(spark, folder, params))
+    return me.effect_summary(scores.withColumn("tenure_band", tenure_band()), group="tenure_band")
+
+
+def qini_curve(spark: SparkSession, folder: str,
+               params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
+    """Churns prevented among validation members ranked by model effect, next to random targeting."""
+    scores = labelled_scores(_trained(spark, folder, params))
+    return me.qini_curve(scores.where(F.col("split") == "validation"))
 
 
-def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def model_feature_importance(spark: SparkSession, folder: str,
+                             params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Importance of each of the 40 model inputs in the fitted booster (sums to 1)."""
-    model = load_saved_model(spark, trained_model_path(spark, folder))
+    model = load_saved_model(spark, trained_model_path(spark, folder, params))
     weights = model.pipeline.stages[-1].featureImportances.toArray()
     rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(model.input_names, weights))]
     return spark.createDataFrame(rows, "position int, name string, importance double")

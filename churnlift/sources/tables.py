@@ -1,7 +1,7 @@
 """Input tables: declared schemas, reading by column name, row counts.
 
-Each input is one table per name under a data folder (``{folder}/{name}.parquet``
-by default, or CSV with a header).  Columns are bound by name and cast to the
+Each input is one table per name under a data folder: ``{folder}/{name}.parquet``,
+or where that is absent ``{folder}/{name}.csv`` with a header.  Columns are bound by name and cast to the
 declared types; extra columns are ignored and a missing table or column is an
 error.  Nothing is ever generated in place of a missing input.
 """
@@ -46,6 +46,12 @@ SCORING_TABLES = ("test_app_usage", "test_claims", "test_members", "test_web_vis
 ALL_TABLES = TRAINING_TABLES + ("test_members", "test_app_usage", "test_claims", "test_web_visits")
 
 
+#: Formats looked for, in this order.
+FORMATS = ("parquet", "csv")
+#: Session setting: "false" if no CSV field holds a line break.
+MULTI_LINE_SETTING = "churnlift.csv.multiLine"
+
+
 class MissingInputError(ValueError):
     """An input table or one of its declared columns does not exist."""
 
@@ -72,20 +78,38 @@ def _cast(col: Column, dtype: T.DataType) -> Column:
     return col.cast(dtype)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-               columns: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Read one input table and bind its declared columns by name."""
+def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    # Quoted line breaks need whole files in one task; files without any can be split.
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", multi_line).csv(path))
+
+
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str | None = None,
+               columns: dict[str, T.DataType] | None = None, extras: bool = False) -> DataFrame:
+    """Read one input table and bind its declared columns by name.
+
+    Without ``fmt``, the Parquet table is read, or the CSV table if there is no
+    Parquet one.  ``extras`` keeps stored columns that are not declared.
+    """
     columns = columns or TABLE_SCHEMAS[name]
-    path = table_path(folder, name, "csv" if fmt == "csv" else fmt)
-    try:
-        if fmt == "csv":
-            raw = (spark.read.option("header", True).option("escape", '"')
-                   .option("multiLine", True).csv(path))
-        else:
-            raw = spark.read.format(fmt).load(path)
-    except AnalysisException as exc:
-        raise MissingInputError(f"{name}: cannot read {path}: {exc}") from exc
-    return bind_columns(raw, columns, name)
+    for kind in [fmt] if fmt else FORMATS:
+        path = table_path(folder, name, kind)
+        try:
+            raw = _open(spark, path, kind)
+            break
+        except AnalysisException as exc:
+            absent = exc.getCondition() == "PATH_NOT_FOUND"
+            if fmt or not absent or kind == FORMATS[-1]:
+                raise MissingInputError(f"{name}: cannot read {path}: {exc}") from exc
+    bound = bind_columns(raw, columns, name)
+    if not extras:
+        return bound
+    declared = {c.lower(): t for c, t in columns.items()}
+    return raw.select([_cast(F.col(f"`{c}`"), declared[c.lower()]).alias(c) if c.lower() in declared
+                       else F.col(f"`{c}`") for c in raw.columns])
 
 
 @dataclass(frozen=True)
@@ -100,7 +124,7 @@ class Population:
 
 
 def load_population(spark: SparkSession, folder: str, labelled: bool,
-                    fmt: str = "parquet") -> Population:
+                    fmt: str | None = None) -> Population:
     """Read the training (``labelled=True``) or the scoring population."""
     prefix = "" if labelled else "test_"
     members = "churn_labels" if labelled else "test_members"
@@ -128,6 +152,6 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_files_report(spark: SparkSession, folder: str, names: tuple[str, ...],
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str | None = None) -> DataFrame:
     """Read the named inputs with their declared schemas and count their rows."""
     return row_counts(spark, {n: read_table(spark, folder, n, fmt) for n in names})

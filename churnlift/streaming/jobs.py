@@ -52,7 +52,7 @@ def read_log_stream(spark: SparkSession, folder: str, name: str, columns: dict,
               .option("maxBytesPerTrigger", bytes_per_batch))
     if glob:
         return bind_columns(reader.option("pathGlobFilter", glob).parquet(folder), columns, name)
-    read_table(spark, folder, name, columns=columns)
+    read_table(spark, folder, name, "parquet", columns)
     # A stream takes a single file only by a pattern; this one matches nothing else.
     return bind_columns(reader.parquet(f"{folder}/{name}.parque[t]"), columns, name)
 
@@ -326,3 +326,29 @@ def stream_score_outreach(spark: SparkSession, folder: str, state_dir: str | Non
     if listing.read() is None:
         rebuild()
     return listing.read_required().select(*tg.RANKED_COLUMNS)
+
+
+def stream_model_cate(spark: SparkSession, folder: str, state_dir: str | None = None,
+                      model_path: str | None = None) -> DataFrame:
+    """Keep a keyed table of trained-model effects current as the scoring logs stream in.
+
+    A batch can move the window of a log and with it the features of every member,
+    so all effects are computed again and merged by member.
+    """
+    from churnlift.plans import model_jobs as mj
+
+    root = _state_root(spark, "model_cate", state_dir)
+    if model_path is None:
+        model_path = mj.trained_model_path(spark, folder)
+    model = mj.load_saved_model(spark, model_path)
+    members = read_table(spark, folder, "test_members")
+    scores = KeyedTable(spark, f"{root}/scores", ["member_id"])
+    tables = PartialTables(spark, root)
+
+    def rebuild() -> None:
+        scores.upsert(model.effects(tables.feature_matrix(members)))
+
+    _stream_scoring_partials(spark, folder, root, rebuild)
+    if scores.read() is None:
+        rebuild()
+    return scores.read_required().join(members.select("member_id"), "member_id", "left_semi")
