@@ -56,7 +56,8 @@ def input_validation(spark: SparkSession, folder: str, quarantine: str | None =
     """Rows per table and reason that feature jobs set aside or must reject.
 
     Null-member and null-time log rows are written with their table and
-    reason to ``quarantine`` (default: a new folder under the shared folder).
+    reason to ``quarantine``, which must not exist yet (default: a new folder
+    under the shared folder).
     """
     quarantine = quarantine or work_dir(spark, "quarantine", unique=True)
     parts, held = [], []
@@ -68,7 +69,7 @@ def input_validation(spark: SparkSession, folder: str, quarantine: str | None =
             log = read_table(spark, folder, name)
             parts.append(qa.validate_log(name, log, members, has_time))
             held.append(qa.quarantine_rows(name, log, has_time))
-    qa.union_all(held).write.mode("overwrite").partitionBy("table").parquet(quarantine)
+    qa.union_all(held).write.partitionBy("table").parquet(quarantine)
     return qa.union_all(parts)
 
 

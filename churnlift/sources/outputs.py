@@ -27,7 +27,7 @@ from churnlift.sources.tables import MissingInputError
 def write_ranked_csv(ranked: DataFrame, path: str, rank_col: str = "rank") -> None:
     """Write rows in rank order as CSV: one header line, nulls as empty fields.
 
-    Doubles are written with Java's shortest round-trip text, so reading them
+    The folder must be new: an earlier list is never replaced.  Doubles are written with Java's shortest round-trip text, so reading them
     back restores every digit.
     """
     columns = ranked.columns
@@ -39,7 +39,7 @@ def write_ranked_csv(ranked: DataFrame, path: str, rank_col: str = "rank") -> No
     (header.unionByName(as_text)
      .orderBy("_order")
      .drop("_order")
-     .write.mode("overwrite")
+     .write
      .option("header", False)
      .option("nullValue", "")
      .option("emptyValue", '""')
