@@ -82,10 +82,12 @@ def fit(flags: np.ndarray, labels: list[str]) -> LanguageModel:
 def learn_languages(labelled: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
     """A model from a bounded sample of rows with ``text`` and ``lang``; None without any.
 
-    Rows without a letter or a label are left out.  The sample is chosen by a hash of the text.
+    Rows without a letter or a label are left out.  The sample is chosen by a hash of the text,
+    and copies of a text count once, so that a text with very many of them cannot fill it.
     """
     usable = labelled.select("text", "lang").filter(r"lang is not null and text rlike '\\p{L}'")
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     share = examples / len(sizes)
@@ -102,6 +104,7 @@ def learn_languages(labelled: DataFrame, examples: int = EXAMPLES) -> LanguageMo
                 names=["order", "lang", "flags"])
 
     rows = (usable.filter(drawn).withColumn("order", F.xxhash64("text", F.lit("order")))
+            .dropDuplicates(["order", "lang"])
             .mapInArrow(flags, "order long, lang string, flags binary")
             .orderBy("order", "lang").limit(2 * examples).collect())
     if not rows:

@@ -172,34 +172,36 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """doc_id, value (fingerprint) and component_id of every row of ``docs`` (doc_id, text).
+    """doc_id, text_key (hash of the text), value (fingerprint), root and component_id of every row of ``docs``.
 
     A component holds all documents that chains of fingerprints within ``radius``
-    bits connect; its id is the smallest doc_id (null only if all of them are).
-    Equal texts and texts without words each share a fingerprint.
+    bits connect.  ``root`` is its smallest fingerprint, component_id its smallest doc_id (null only if all
+    of them are).  Equal texts and texts without words each share a fingerprint.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = map_text(docs.select("doc_id", "text"), lambda: lambda text: (fingerprint(text, words),),
+    prints = map_text(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")),
+                      lambda: lambda text: (fingerprint(text, words),),
                       T.StructType([T.StructField("value", T.LongType())])).checkpoint()
     distinct = prints.groupBy("value").agg(F.min("doc_id").alias("first")).checkpoint()
     roots = connect(fingerprint_links(distinct, radius))
     rooted = distinct.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.select("value", "root").join(ids, "root").drop("root"), "value").select(
-        "doc_id", "value", "component_id")
+    return prints.join(rooted.select("value", "root").join(ids, "root"), "value").select(
+        "doc_id", "text_key", "value", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of every group: the one with the smallest doc_id.
 
-    Repeated rows of that document count as one.  Documents without an id go
-    unless their whole group has none; then one of them stays.
+    Where an id repeats, its rows are told apart by their texts; equal rows count as one.  A document
+    without an id stays only if its whole group has none.
     """
-    kept = (near_duplicate_groups(docs, words, radius).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
-    # An id may repeat, but only few rows share one.
-    return rows.dropDuplicates(["doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("kept")
+    kept = (near_duplicate_groups(docs, words, radius).groupBy("root").agg(first)
+            .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_key").alias("_kept_key")))
+    rows = docs.withColumn("_text_key", F.xxhash64("text")).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_key") == F.col("_kept_key")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
