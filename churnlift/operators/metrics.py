@@ -97,6 +97,26 @@ def qini_curve(scored: DataFrame, effect: str = "cate", treatment: str = "outrea
     return origin.unionByName(points)
 
 
+def risk_deciles(scored: DataFrame, pos_weight: Column, score: str = "p_observed", label: str = "churn",
+                 key: str = "member_id") -> DataFrame:
+    """Predicted and observed churn per tenth of the members, highest risk first.
+
+    ``mean_calibrated`` takes the weight of churners in training out of the scores, which puts
+    them on the scale of the churn rate.
+    """
+    ranked = rank_and_accumulate(scored.select(key, score, label), [F.col(score).desc(), F.col(key).asc()], "_place")
+    totals = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double")).alias("rate"))
+    p = F.col(score)
+    dealt = ranked.withColumn("decile", F.ceil(F.col("_place") * 10 / totals.select("n").scalar()).cast("int"))
+    return dealt.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col(label) == 1).alias("churners"),
+        F.avg(p).alias("mean_p_observed"),
+        F.avg(p / (p + pos_weight * (1 - p))).alias("mean_calibrated"),
+    ).withColumn("churn_rate", F.col("churners") / F.col("members")).select(
+        "decile", "members", "churners", "churn_rate",
+        F.try_divide("churn_rate", totals.select("rate").scalar()).alias("lift"), "mean_p_observed", "mean_calibrated")
+
+
 def pr_curve(scored: DataFrame, score: str = "churn_prob", label: str = "churn") -> DataFrame:
     """Precision and recall at every distinct score, plus the (recall 0, precision 1) end."""
     totals = _class_totals(scored, label)

@@ -145,6 +145,28 @@ def population_shift(labelled: DataFrame, scoring: DataFrame,
         (F.col("scoring_mean") - F.col("labelled_mean")).alias("difference"))
 
 
+def outreach_balance(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Mean of each feature with and without outreach, and their standardised difference.
+
+    The difference is divided by the root of the mean of both sample variances; it is null where
+    these are 0 or a group has fewer than two members.
+    """
+    groups = table.groupBy("outreach").agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"mean_{i}") for i, c in enumerate(columns)],
+        *[F.var_samp(F.col(c).cast("double")).alias(f"variance_{i}") for i, c in enumerate(columns)])
+    rows = groups.select("outreach", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("feature"), F.col(f"mean_{i}").alias("mean"), F.col(f"variance_{i}").alias("variance"))
+        for i, c in enumerate(columns)])))
+    of = lambda value, outreach: F.max(F.when(F.col("outreach") == outreach, F.col(value)))
+    pairs = rows.groupBy("feature").agg(
+        of("mean", 1).alias("contacted_mean"), of("mean", 0).alias("other_mean"),
+        (of("variance", 1) + of("variance", 0)).alias("_variances"))
+    return pairs.select(
+        "feature", "contacted_mean", "other_mean",
+        F.try_divide(F.col("contacted_mean") - F.col("other_mean"), F.sqrt(F.col("_variances") / 2))
+        .alias("standardised_difference"))
+
+
 def feature_quantiles(matrix: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
                       accuracy: int = 10_000) -> DataFrame:
     """Exact min and max and sketch quartiles of every feature, in one pass.

@@ -155,6 +155,31 @@ def select_top_n(ranked: DataFrame, n: Column) -> DataFrame:
     return ranked.where(n.isNull() | (F.col("rank") <= n))
 
 
+def compare_policies(scored: DataFrame, selected: DataFrame) -> DataFrame:
+    """What other ways to choose as many members as ``selected`` would have reached.
+
+    ``scored`` holds the whole population.  One row per policy: weighted uplift (the selection itself), plain
+    uplift, churn risk, and chance, for which the expected values are given.
+    """
+    exact = lambda c: F.sum(F.col(c).cast("decimal(38,18)")).cast("double")
+
+    def outcome(policy: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(
+            F.lit(policy).alias("policy"), F.count(F.lit(1)).alias("members"),
+            exact("churn_prob_no_outreach").alias("expected_churners"), exact("cate").alias("churns_prevented"),
+            F.avg(F.col("has_priority_condition").cast("double")).alias("priority_share"))
+
+    n = selected.agg(F.count(F.lit(1))).scalar()
+    made = outcome("weighted_uplift", selected)
+    for policy, value in (("uplift", "cate"), ("churn_risk", "churn_prob_no_outreach")):
+        order = [F.col(value).desc_nulls_last(), F.col("member_id").asc()]
+        made = made.unionByName(outcome(policy, rank_and_accumulate(scored, order, "_place").where(F.col("_place") <= n)))
+    share = F.try_divide(n, F.col("members"))
+    return made.unionByName(outcome("random", scored).select(
+        "policy", n.alias("members"), (F.col("expected_churners") * share).alias("expected_churners"),
+        (F.col("churns_prevented") * share).alias("churns_prevented"), "priority_share"))
+
+
 def outreach_list(ranked: DataFrame, top_n: Column | int | None) -> DataFrame:
     """Compact contact list: rank, member, treatment effect, baseline risk."""
     if top_n is None:

@@ -188,6 +188,11 @@ def feature_population_shift(spark: SparkSession, folder: str) -> DataFrame:
                                fe.population_features(_scoring(spark, folder)))
 
 
+def outreach_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """How contacted and other labelled members differed beforehand, feature by feature."""
+    return qa.outreach_balance(fe.population_training_table(_labelled(spark, folder)))
+
+
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact extremes and sketch quartiles of every labelled feature."""
     return qa.feature_quantiles(fe.population_features(_labelled(spark, folder)))

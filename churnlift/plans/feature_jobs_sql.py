@@ -109,6 +109,18 @@ WITH l AS ({_means(LABELLED_MATRIX_CTES)}),
 SELECT l.feature, l.m AS labelled_mean, s.m AS scoring_mean, s.m - l.m AS difference
 FROM l JOIN s USING (feature)"""
 
+_BALANCED = " UNION ALL ".join(f"""
+SELECT '{c}' AS feature, avg({c}) FILTER (outreach = 1) AS m1, avg({c}) FILTER (outreach = 0) AS m0,
+       var_samp({c}) FILTER (outreach = 1) + var_samp({c}) FILTER (outreach = 0) AS v FROM labelled""" for c in FEATURE_COLUMNS)
+
+OUTREACH_BALANCE_SQL = f"""
+WITH {LABELLED_MATRIX_CTES},
+     labelled AS MATERIALIZED (SELECT fm.*, l.outreach FROM fm JOIN churn_labels l USING (member_id)),
+     groups AS ({_BALANCED})
+SELECT feature, m1 AS contacted_mean, m0 AS other_mean,
+       CASE WHEN v > 0 THEN (m1 - m0) / sqrt(v / 2) END AS standardised_difference
+FROM groups"""
+
 _COLS = ", ".join(FEATURE_COLUMNS)
 
 WRITE_FEATURE_TABLES_SQL = f"""

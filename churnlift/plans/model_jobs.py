@@ -261,13 +261,9 @@ def resume_scoring_from_saved_model(spark: SparkSession, folder: str, model_path
                           "cate")
 
 
-def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None = None,
-                        output_csv: str | None = None) -> DataFrame:
-    """Scoring job: the trained model's outreach list cut at the knee, also written as CSV.
-
-    The effects of the population and the size of the list are stored beside
-    the CSV folder, in a folder of the same name with ``_report`` at its end.
-    """
+def _scored_and_selected(spark: SparkSession, folder: str, model_path: str | None
+                         ) -> tuple[DataFrame, DataFrame]:
+    """All members to be scored with their weighted uplift, and those up to the knee."""
     ensure_checkpoint_dir(spark)
     if model_path is None:
         model_path = trained_model_path(spark, folder)
@@ -275,7 +271,22 @@ def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None
     # Members are scored once: the summary, the ranking and the knee share the rows.
     weighted = sj.weighted_population(load_population(spark, folder, False), model) \
         .checkpoint(eager=True)
-    selected = sj.outreach_selection(tg.rank_members(weighted))
+    return weighted, sj.outreach_selection(tg.rank_members(weighted))
+
+
+def compare_targeting_policies(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Churns prevented by as many members as the outreach list has, chosen in four ways."""
+    return tg.compare_policies(*_scored_and_selected(spark, folder, model_path))
+
+
+def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None = None,
+                        output_csv: str | None = None) -> DataFrame:
+    """Scoring job: the trained model's outreach list cut at the knee, also written as CSV.
+
+    The effects of the population and the size of the list are stored beside
+    the CSV folder, in a folder of the same name with ``_report`` at its end.
+    """
+    weighted, selected = _scored_and_selected(spark, folder, model_path)
     csv = (output_csv or work_dir(spark, "outreach", unique=True)).rstrip("/")
     write_ranked_csv(selected, csv)
     write_report(spark, f"{csv}_report", {
@@ -301,6 +312,51 @@ def end_to_end_outreach(spark: SparkSession, folder: str, output_csv: str | None
     return score_outreach_list(spark, folder, reported_model_path(spark, folder, params), output_csv)
 
 
+#: Columns of a campaign report from the model's and from the list's report: (column, type, report, item).
+_CAMPAIGN_MODEL = (
+    ("labelled_members", "bigint", "class_balance", "members"), ("churn_rate", "double", "class_balance", "churn_rate"),
+    ("pos_weight", "double", "class_balance", "pos_weight"), ("train_auc", "double", "auc", "train_auc"),
+    ("validation_auc", "double", "auc", "validation_auc"), ("auc_gap", "double", "auc", "auc_gap"),
+    *[(f"{label}_{item}", "double", "classification_report", f"{label}.{item}")
+      for label in ("non_churn", "churn") for item in ("precision", "recall", "f1")],
+    *[(f"labelled_{item}", "double", "cate_summary", item) for item in ("mean_cate", "median_cate", "share_positive")])
+_CAMPAIGN_LIST = (
+    ("scoring_members", "bigint", "cate_summary", "members"),
+    *[(f"scoring_{item}", "double", "cate_summary", item) for item in ("mean_cate", "median_cate", "share_positive")],
+    ("outreach_size", "bigint", "outreach_list", "members"))
+
+
+def campaign_report(spark: SparkSession, folder: str, output_csv: str | None = None,
+                    params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
+    """Train, score and cut the list, and report the run in one row.
+
+    The row joins the reports stored with the model and with the list.  It is kept with both: in the model's
+    folder under ``campaigns``, and beside the CSV folder in one ending in ``_campaign``.
+    """
+    model_path = reported_model_path(spark, folder, params)
+    csv = (output_csv or work_dir(spark, "outreach", unique=True)).rstrip("/")
+    score_outreach_list(spark, folder, model_path, csv)
+    values, fields = [], []
+    for path, columns in ((f"{model_path}/{REPORT_DIR}", _CAMPAIGN_MODEL), (f"{csv}_report", _CAMPAIGN_LIST)):
+        stored = {(r["report"], r["item"]): r["value"] for r in read_report(spark, path).collect()}
+        for name, kind, report, item in columns:
+            value = stored[report, item]
+            values.append(int(value) if kind == "bigint" else value)
+            fields.append(f"{name} {kind}")
+    row = spark.createDataFrame([tuple(values)], ", ".join(fields)).coalesce(1)
+    row.write.json(f"{csv}_campaign")
+    row.write.mode("append").json(f"{model_path}/campaigns")
+    return row
+
+
+def churn_risk_deciles(spark: SparkSession, folder: str,
+                       params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
+    """Predicted and observed churn of validation members by tenth of predicted risk."""
+    trained = _trained(spark, folder, params)
+    weight = me.class_balance(trained.table).select("pos_weight").scalar()
+    return me.risk_deciles(labelled_scores(trained).where(F.col("split") == "validation"), weight)
+
+
 def tenure_band(days: str = "days_since_signup"):
     """Tenure band label: under 180 days, 180 to 364, 365 and over."""
     d = F.col(days)

@@ -8,6 +8,9 @@ trained model and their output is fully determined by the tables.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +118,32 @@ def select_top_n(spark: SparkSession, folder: str) -> DataFrame:
     return outreach_selection(ranked_population(_population(spark, folder, False)))
 
 
+def known_by(population: Population, cutoff: dt.datetime) -> Population:
+    """The population as its logs stood at the end of the cut-off's day.  Rows without a date stay."""
+    end = F.lit((cutoff + dt.timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz")
+    before = lambda log, time: log.where(F.col(time).isNull() | (F.col(time) < end))
+    return dataclasses.replace(
+        population, app_usage=before(population.app_usage, "timestamp"),
+        claims=before(population.claims, "diagnosis_date"), web_visits=before(population.web_visits, "timestamp"))
+
+
+def list_as_of(population: Population, cutoff: dt.datetime, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The outreach list as it would have been made on an earlier day."""
+    settings = dataclasses.replace(settings, cutoff=cutoff)
+    return outreach_selection(ranked_population(known_by(population, cutoff), settings=settings))
+
+
+def outreach_list_changes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Members who join, stay on or leave the outreach list compared with the one of a week earlier."""
+    earlier = list_as_of(_population(spark, folder, False), DEFAULT_SETTINGS.cutoff - dt.timedelta(days=days))
+    previous = earlier.select("member_id", F.col("rank").alias("previous_rank"))
+    current = select_top_n(spark, folder).select("member_id", F.col("rank").alias("current_rank"))
+    change = (F.when(F.col("previous_rank").isNull(), "added").when(F.col("current_rank").isNull(), "dropped")
+              .otherwise("kept"))
+    return previous.join(current, "member_id", "full").select(
+        "member_id", change.alias("change"), "previous_rank", "current_rank")
+
+
 def outreach_list(spark: SparkSession, folder: str, top_n: int | None = None) -> DataFrame:
     """Rank, member, effect and baseline risk of the members up to ``top_n`` (default: the knee)."""
     ranked = ranked_population(_population(spark, folder, False))

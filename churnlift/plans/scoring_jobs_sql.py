@@ -211,3 +211,18 @@ UNION ALL SELECT 'accuracy', NULL, NULL, (tp + tn) / (s0 + s1), CAST(s0 + s1 AS
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(s0 + s1 AS BIGINT) FROM f
 UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
                  (f0 * s0 + f1 * s1) / (s0 + s1), CAST(s0 + s1 AS BIGINT) FROM f"""
+
+
+def _as_of_a_week_earlier(sql: str) -> str:
+    """The same query with the cut-off and the ends of the three logs moved back by seven days."""
+    sql = sql.replace("2025-07-14", "2025-07-07")
+    for log, time in (("test_app_usage", "timestamp"), ("test_claims", "diagnosis_date"), ("test_web_visits", "timestamp")):
+        sql = sql.replace(f"FROM {log}", f"""FROM (SELECT * FROM {log}
+            WHERE "{time}" IS NULL OR "{time}" < TIMESTAMP '2025-07-08 00:00:00')""")
+    return sql
+
+
+OUTREACH_LIST_CHANGES_SQL = f"""
+SELECT member_id, CASE WHEN p.rank IS NULL THEN 'added' WHEN c.rank IS NULL THEN 'dropped' ELSE 'kept' END AS change,
+       p.rank AS previous_rank, c.rank AS current_rank
+FROM ({_as_of_a_week_earlier(SELECT_TOP_N_SQL)}) p FULL JOIN ({SELECT_TOP_N_SQL}) c USING (member_id)"""

@@ -70,12 +70,17 @@ def bind_columns(df: DataFrame, columns: dict[str, T.DataType], name: str = "tab
     missing = [c for c in columns if c.lower() not in present]
     if missing:
         raise MissingInputError(f"{name}: missing column(s) {', '.join(missing)}")
-    return df.select([_cast(F.col(present[c.lower()]), t).alias(c) for c, t in columns.items()])
+    return df.select([_cast(df, present[c.lower()], t).alias(c) for c, t in columns.items()])
 
 
-def _cast(col: Column, dtype: T.DataType) -> Column:
-    # Text from CSV files is parsed as local wall-clock time for timestamps.
-    return col.cast(dtype)
+def _cast(df: DataFrame, name: str, dtype: T.DataType) -> Column:
+    """The column in its declared type; text that cannot be read as such is an error in every session."""
+    col = F.col(f"`{name}`")
+    if dtype == T.StringType() or df.schema[name].dataType != T.StringType():
+        return col.cast(dtype)
+    value = col.try_cast(dtype)
+    return F.when(col.isNotNull() & value.isNull(), F.raise_error(
+        F.concat(F.lit(f"{name}: not a value of type {dtype.simpleString()}: "), col))).otherwise(value)
 
 
 def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -83,8 +88,10 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         return spark.read.format(fmt).load(path)
     # Quoted line breaks need whole files in one task; files without any can be split.
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
-    return (spark.read.option("header", True).option("escape", '"')
+    rows = (spark.read.option("header", True).option("escape", '"')
             .option("multiLine", multi_line).csv(path))
+    # Quoted fields without text are null as well.
+    return rows.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str | None = None,
@@ -108,7 +115,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str | None = No
     if not extras:
         return bound
     declared = {c.lower(): t for c, t in columns.items()}
-    return raw.select([_cast(F.col(f"`{c}`"), declared[c.lower()]).alias(c) if c.lower() in declared
+    return raw.select([_cast(raw, c, declared[c.lower()]).alias(c) if c.lower() in declared
                        else F.col(f"`{c}`") for c in raw.columns])
 
 

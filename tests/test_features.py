@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlift.operators import features as fe
 from churnlift.operators import features_sql as fs
 from churnlift.plans import feature_jobs as fj
+from churnlift.plans.feature_jobs_sql import OUTREACH_BALANCE_SQL
 from churnlift.sources.tables import (APP_SCHEMA, CLAIMS_SCHEMA, LABELLED_MEMBER_SCHEMA,
                                       WEB_SCHEMA, MissingInputError, bind_columns, struct_of)
 from conftest import compare_with_sql, duck, scale_dir
@@ -32,6 +33,7 @@ FEATURE_JOBS = [
     ("priority_condition_count", fj.priority_condition_count, fs.PRIORITY_CONDITION_COUNT_SQL),
     ("feature_matrix_true_count", fj.feature_matrix_true_count,
      fs.FEATURE_MATRIX_TRUE_COUNT_SQL),
+    ("outreach_balance", fj.outreach_balance, OUTREACH_BALANCE_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ SCORING_JOBS = [
     ("optimal_n", sj.optimal_n, sq.OPTIMAL_N_SQL),
     ("select_top_n", sj.select_top_n, sq.SELECT_TOP_N_SQL),
     ("outreach_list", sj.outreach_list, sq.OUTREACH_LIST_SQL),
+    ("outreach_list_changes", sj.outreach_list_changes, sq.OUTREACH_LIST_CHANGES_SQL),
     ("outreach_size_by_cost", sj.outreach_size_by_cost, sq.OUTREACH_SIZE_BY_COST_SQL),
     ("cumulative_cate", sj.cumulative_cate, sq.CUMULATIVE_CATE_SQL),
     ("roc_auc", sj.roc_auc, sq.ROC_AUC_SQL),

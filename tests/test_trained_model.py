@@ -106,6 +106,42 @@ def test_reports_are_stored_with_model_and_list(spark, folder, scores, sf_dir):
     assert_same_rows(rows_of_spark(streamed, batch.columns), rows_of_spark(batch))
 
 
+def test_risk_deciles_cover_the_validation_members(spark, folder, scores):
+    deciles = mj.churn_risk_deciles(spark, folder, PARAMS).orderBy("decile").collect()
+    validation = scores.where("split = 'validation'")
+    assert [r.decile for r in deciles] == list(range(1, 11))
+    assert sum(r.members for r in deciles) == validation.count()
+    assert sum(r.churners for r in deciles) == validation.where("churn = 1").count()
+    assert deciles[0].churn_rate > deciles[-1].churn_rate and deciles[0].lift > 1
+    means = [r.mean_p_observed for r in deciles]
+    assert means == sorted(means, reverse=True)
+    assert all(r.mean_calibrated <= r.mean_p_observed for r in deciles)
+
+
+def test_each_policy_is_best_at_what_it_ranks_by(spark, folder, scores):
+    path = mj.trained_model_path(spark, folder, PARAMS)
+    found = {r.policy: r for r in mj.compare_targeting_policies(spark, folder, path).collect()}
+    assert set(found) == {"weighted_uplift", "uplift", "churn_risk", "random"}
+    assert {r.members for r in found.values()} == {mj.score_outreach_list(spark, folder, path).count()}
+    assert max(found.values(), key=lambda r: r.churns_prevented).policy == "uplift"
+    assert max(found.values(), key=lambda r: r.expected_churners).policy == "churn_risk"
+
+
+def test_a_campaign_report_sums_up_the_run(spark, folder, scores):
+    csv = tempfile.mkdtemp(prefix="campaign-") + "/outreach"
+    report = mj.campaign_report(spark, folder, csv, PARAMS)
+    row = report.first()
+    assert row.labelled_members == scores.count()
+    assert row.scoring_members == read_table(spark, folder, "test_members").count() >= row.outreach_size >= 1
+    assert row.auc_gap == pytest.approx(row.train_auc - row.validation_auc)
+    assert row.labelled_mean_cate == pytest.approx(scores.agg(F.avg("cate")).first()[0])
+    f1 = 2 * row.churn_precision * row.churn_recall / (row.churn_precision + row.churn_recall)
+    assert row.churn_f1 == pytest.approx(f1)
+    assert spark.read.schema(report.schema).json(f"{csv}_campaign").first() == row
+    kept = spark.read.schema(report.schema).json(f"{mj.trained_model_path(spark, folder, PARAMS)}/campaigns")
+    assert row in kept.collect()
+
+
 def test_csv_tables_give_the_same_features(spark):
     source, target = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="csv-")
     for name in ALL_TABLES:
