@@ -161,21 +161,25 @@ class SLearner:
 
     # ---- storage -----------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the pipeline and the input names (one per line, in input order)."""
-        self.pipeline.write().overwrite().save(f"{path}/{PIPELINE_DIR}")
+        """Write the pipeline and the input names (one per line, in input order) to a new folder."""
+        self.pipeline.save(f"{path}/{PIPELINE_DIR}")
         names = spark.createDataFrame([(n,) for n in self.input_names], "value string")
-        names.coalesce(1).write.mode("overwrite").text(f"{path}/{INPUT_NAMES_FILE}")
+        names.coalesce(1).write.text(f"{path}/{INPUT_NAMES_FILE}")
 
     @classmethod
-    def is_saved(cls, spark: SparkSession, path: str) -> bool:
-        """Whether a whole model lies in the folder; the input names are written last."""
+    def find(cls, spark: SparkSession, folder: str) -> str | None:
+        """Path of the newest whole model in a folder of models, or None.
+
+        The input names are written last, so a model without them was not finished.
+        """
         try:
-            spark.read.text(f"{path}/{INPUT_NAMES_FILE}")
+            names = spark.read.text(f"{folder}/*/{INPUT_NAMES_FILE}")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return False
+                return None
             raise
-        return True
+        newest = names.agg(F.max_by("_metadata.file_path", "_metadata.file_modification_time")).first()[0]
+        return newest and f"{folder}/{newest.split('/')[-3]}"
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SLearner":

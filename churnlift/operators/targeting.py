@@ -96,7 +96,7 @@ def knee(values: DataFrame, value_col: str = "weighted_uplift", cost: float = 0.
     ``n`` (BIGINT), the value ``y_n`` as ``selected_value`` and ``cost_per_member``.
     """
     ensure_checkpoint_dir(values.sparkSession)
-    v = (F.col(value_col) - F.lit(cost)).cast("decimal(38,9)")
+    v = (F.col(value_col) - F.lit(cost)).cast("decimal(38,15)")
     # Several global aggregates read these values: materialise the one column
     # once so that they do not each recompute the plan that produced it.
     net = values.select(v.alias("v")).where(F.col("v").isNotNull()).checkpoint(eager=True)

@@ -206,9 +206,7 @@ def write_feature_tables(spark: SparkSession, folder: str, destination: str | No
                          ) -> DataFrame:
     """Store both populations' feature matrices in one table split by population.
 
-    Dynamic partition overwrite replaces the partitions written and leaves
-    the others, so a re-run replaces a population's rows instead of adding
-    to them.  Returns the stored table read back.
+    A re-run takes the place of the rows stored before.  Returns the stored table read back.
     """
     destination = destination or work_dir(spark, "feature_tables")
     parts = [fe.population_features(_labelled(spark, folder)).select(
@@ -216,10 +214,9 @@ def write_feature_tables(spark: SparkSession, folder: str, destination: str | No
              fe.population_features(_scoring(spark, folder)).select(
                  F.lit("scoring").alias("population"), "member_id", *FEATURE_COLUMNS)]
     rows = parts[0].unionByName(parts[1])
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("population").parquet(destination))
-    stored = spark.read.parquet(destination)
-    return stored.select("population", "member_id", *FEATURE_COLUMNS)
+    table = KeyedTable(spark, destination, ["population", "member_id"], partition_by=["population"])
+    table.replace(rows)
+    return table.read_required().select("population", "member_id", *FEATURE_COLUMNS)
 
 
 def upsert_member_scores(spark: SparkSession, folder: str, destination: str | None = None

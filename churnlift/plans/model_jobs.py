@@ -11,6 +11,7 @@ separate scoring process does the same through
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -55,8 +56,8 @@ def trained_model_path(spark: SparkSession, folder: str,
                        params: ModelParams = DEFAULT_MODEL_PARAMS) -> str:
     """Where the model of these inputs is saved; it is fitted only if it is not there yet."""
     population = load_population(spark, folder, True)
-    path = model_folder(spark, population, params)
-    return path if SLearner.is_saved(spark, path) else train(spark, population, params).path
+    path = SLearner.find(spark, model_folder(spark, population, params))
+    return path or train(spark, population, params).path
 
 
 def train(spark: SparkSession, population: Population,
@@ -70,9 +71,10 @@ def train(spark: SparkSession, population: Population,
     ensure_checkpoint_dir(spark)
     table = fe.population_training_table(population, settings).checkpoint(eager=True)
     split = stratified_split(table, params.validation_share, params.seed)
-    path = model_folder(spark, population, params, settings)
-    # A damaged model is an error, never a reason to fit and overwrite it.
-    model = SLearner.load(spark, path) if reuse and SLearner.is_saved(spark, path) else None
+    folder = model_folder(spark, population, params, settings)
+    path = SLearner.find(spark, folder) if reuse else None
+    # A damaged model is an error, never a reason to fit again.
+    model = SLearner.load(spark, path) if path else None
     if model is None:
         balance = me.class_balance(table)
         pos_weight = balance.select("pos_weight").first()["pos_weight"]
@@ -80,7 +82,7 @@ def train(spark: SparkSession, population: Population,
         # Row sampling is seeded by partition: a fixed number of sorted partitions
         # gives the same model on every cluster.
         rows = rows.repartition(params.partitions, "member_id").sortWithinPartitions("member_id")
-        model = SLearner.fit(rows, pos_weight, params)
+        model, path = SLearner.fit(rows, pos_weight, params), f"{folder}/{uuid.uuid4().hex}"
         model.save(spark, path)
         log.info("trained churn model saved to %s", path)
     return TrainedModel(model, split, table, path)
@@ -153,9 +155,11 @@ def reported_model_path(spark: SparkSession, folder: str,
                         params: ModelParams = DEFAULT_MODEL_PARAMS) -> str:
     """Where the model of these inputs and its report are; made only if they are not there yet."""
     population = load_population(spark, folder, True)
-    path = model_folder(spark, population, params)
-    if not SLearner.is_saved(spark, path) or read_report(spark, f"{path}/{REPORT_DIR}") is None:
-        training_report(train(spark, population, params))
+    path = SLearner.find(spark, model_folder(spark, population, params))
+    if path is None or read_report(spark, f"{path}/{REPORT_DIR}") is None:
+        trained = train(spark, population, params)
+        training_report(trained)
+        path = trained.path
     return path
 
 

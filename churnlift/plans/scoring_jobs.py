@@ -44,7 +44,8 @@ def weighted_population(population: Population, scorer=None,
     effects = population_effects(population, scorer, settings)
     # The largest tenure depends on the member table alone: read it there.
     largest = tg.max_tenure(fe.member_features(population.members, settings))
-    return tg.weighted_uplift(tg.priority_score(effects, largest, settings))
+    # Rounding lets equal rule scores tie; scores of a trained model keep every digit.
+    return tg.weighted_uplift(tg.priority_score(effects, largest, settings), digits=None if scorer else 9)
 
 
 def ranked_population(population: Population, scorer=None, cost_per_member: float | None = None,

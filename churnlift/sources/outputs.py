@@ -6,17 +6,17 @@ The header travels as the first row of the sort (ahead of rank 1), so the
 folder holds exactly one header line, at the top of its first part file,
 without funnelling the list through a single task.
 
-A keyed table is a folder of versions plus a small pointer naming the current
-one.  Merging writes a new version computed from a named base version, so
-re-running a merge for the same version (after a failure, or a replayed
-stream batch) recomputes the same rows instead of applying them twice.
+A keyed table is a folder of whole versions and parts, each committed by one line
+that names it.  Nothing written before is changed or removed: a merge that runs again for the same version
+(after a failure, or a replayed stream batch) writes a new folder, which takes the place of the first.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -56,48 +56,67 @@ def read_ranked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 class KeyedTable:
-    """A table keyed by columns, replaced version by version under one folder."""
+    """A table keyed by columns, stored under one folder.
+
+    With ``combine``, the rows of equal keys add up column by column (``"sum"``, ``"min"`` or ``"max"``), and a
+    merge writes only its own rows; reading combines them.
+    """
 
     COMMITS = "_commits"
+    COMMIT_SCHEMA = "version long, whole boolean, folder string"
+    #: After so many parts, a merge writes a whole version.
+    MAX_PARTS = 32
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (),
+                 combine: dict[str, str] | None = None, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.combine = combine
+        self.partition_by = list(partition_by)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:012d}"
-
-    def _pointer(self) -> tuple[int, int] | None:
-        """(current version, version it was built from) or None for an empty table."""
+    def _committed(self, before: int | None = None) -> list[Row]:
+        """The newest whole version and the parts after it: one row per version."""
         try:
-            commits = self.spark.read.text(f"{self.root}/{self.COMMITS}/*")
+            commits = self.spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.root}/{self.COMMITS}")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return []
             raise
-        version = F.split("value", ",").cast("array<bigint>")
-        row = commits.agg(F.max(version).alias("newest")).first()
-        return None if row.newest is None else tuple(row.newest)
-
-    def _commit(self, version: int, base: int) -> None:
-        """Make a version the current one.
-
-        Every version has a commit of its own, so a stop at any moment leaves
-        the versions before it as they were.
-        """
-        (self.spark.createDataFrame([(f"{version},{base}",)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/{self.COMMITS}/{version:012d}"))
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        newest = commits.where("whole").agg(F.max("version")).scalar()
+        # A version that was written again counts once.
+        return (commits.where(newest.isNull() | (F.col("version") >= newest))
+                .groupBy("version").agg(F.max(F.struct("whole", "folder")).alias("last"))
+                .select("version", "last.folder").orderBy("version").collect())
+
+    def _commit(self, version: int, whole: bool, folder: str) -> None:
+        """Make a folder part of the table.  Until then no reader sees it."""
+        (self.spark.createDataFrame([(version, whole, folder)], self.COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").json(f"{self.root}/{self.COMMITS}"))
+
+    def _write(self, rows: DataFrame, version: int | None, whole: bool) -> None:
+        version = self._next(version)
+        folder = f"v{version:012d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
+        self._commit(version, whole, folder)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key; null keys form a group of their own."""
+        if self.combine is None:
+            return rows
+        funcs = {"sum": F.sum, "min": F.min, "max": F.max}
+        return rows.groupBy(*self.keys).agg(*[funcs[how](c).alias(c) for c, how in self.combine.items()])
 
     def version(self) -> int | None:
-        pointer = self._pointer()
-        return None if pointer is None else pointer[0]
+        committed = self._committed()
+        return committed[-1].version if committed else None
 
-    def read(self) -> DataFrame | None:
-        version = self.version()
-        if version is None or version < 0:
-            return None
-        return self.spark.read.parquet(self._version_path(version))
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows, or those before a version; None if there are none yet."""
+        folders = [f"{self.root}/{c.folder}" for c in self._committed(before)]
+        return self._combined(self.spark.read.parquet(*folders)) if folders else None
 
     def read_required(self) -> DataFrame:
         table = self.read()
@@ -105,50 +124,28 @@ class KeyedTable:
             raise MissingInputError(f"keyed table {self.root} has no rows yet")
         return table
 
-    def _base_for(self, version: int) -> DataFrame | None:
-        pointer = self._pointer()
-        if pointer is None:
-            return None
-        current, base = pointer
-        # Re-running the newest version: build again from its own base.
-        base_version = base if current >= version else current
-        if base_version < 0:
-            return None
-        return self.spark.read.parquet(self._version_path(base_version))
-
-    def write_version(self, rows: DataFrame, version: int) -> None:
-        pointer = self._pointer()
-        base = -1
-        if pointer is not None:
-            base = pointer[1] if pointer[0] >= version else pointer[0]
-        rows.write.mode("overwrite").parquet(self._version_path(version))
-        self._commit(version, base)
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, version, True)
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace the rows of existing keys."""
-        version = self._next(version)
-        base = self._base_for(version)
-        if base is None:
-            merged = updates
-        else:
+        base = self.read(before=version)
+        if base is not None:
             kept = base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(updates.select(*base.columns))
-        self.write_version(merged, version)
+            updates = kept.unionByName(updates.select(*base.columns))
+        self.replace(updates, version)
 
-    def accumulate(self, updates: DataFrame, combine: dict[str, str], version: int | None = None
-                   ) -> None:
-        """Merge additive partial aggregates: rows of equal keys combine column-wise.
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Add rows, which ``combine`` merges with those of equal keys.
 
-        ``combine`` maps each value column to ``"sum"``, ``"min"`` or ``"max"``.
-        Null keys are kept as their own group.
+        The work follows the new rows; only every ``MAX_PARTS`` versions all rows are written again.
+        Without ``combine`` rows just pile up and are never written again.
         """
-        version = self._next(version)
-        base = self._base_for(version)
-        rows = updates if base is None else base.unionByName(updates.select(*base.columns))
-        funcs = {"sum": F.sum, "min": F.min, "max": F.max}
-        merged = rows.groupBy(*self.keys).agg(
-            *[funcs[how](c).alias(c) for c, how in combine.items()])
-        self.write_version(merged, version)
+        full = self.combine is not None and len(self._committed(version)) >= self.MAX_PARTS
+        if full:
+            rows = self._combined(self.read(before=version).unionByName(rows))
+        self._write(rows, version, full)
 
     def _next(self, version: int | None) -> int:
         if version is not None:

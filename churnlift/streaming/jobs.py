@@ -3,10 +3,9 @@
 Logs are read as file streams in arrival (stored) order.  Each micro-batch is
 reduced to the same additive partials the batch jobs use (sessions per member
 and day, visit and flag counts per member and day, claim rows and dates per
-member and code) and merged into a keyed table with ``foreachBatch``.  The
-merge for batch ``b`` always builds version ``b`` from the version before it,
-so a batch replayed after a failure recomputes the same version and no row is
-lost or counted twice; the stream's own checkpoint tracks which files were
+member and code) and added to a keyed table with ``foreachBatch``.  Batch ``b``
+is version ``b`` of that table, so a batch replayed after a failure takes the place of
+its first attempt and no row is lost or counted twice; the stream's own checkpoint tracks which files were
 read.  Late rows need no watermark: a partial for an old day simply grows.
 
 Derived features depend on each log's window (its first and last day), which
@@ -76,19 +75,19 @@ class PartialTables:
         self.spark = spark
         self.root = root
         self.settings = settings
-        self.app = KeyedTable(spark, f"{root}/app_daily", ["member_id", "day"])
-        self.web = KeyedTable(spark, f"{root}/web_daily", ["member_id", "day"])
-        self.claims = KeyedTable(spark, f"{root}/claims_codes", ["member_id", "icd_code"])
+        self.app = KeyedTable(spark, f"{root}/app_daily", ["member_id", "day"], APP_COMBINE)
+        self.web = KeyedTable(spark, f"{root}/web_daily", ["member_id", "day"], WEB_COMBINE)
+        self.claims = KeyedTable(spark, f"{root}/claims_codes", ["member_id", "icd_code"], CLAIMS_COMBINE)
 
     # merging one micro-batch ---------------------------------------------------
     def merge_app(self, batch: DataFrame, batch_id: int) -> None:
-        self.app.accumulate(fe.daily_sessions(batch), APP_COMBINE, batch_id)
+        self.app.add(fe.daily_sessions(batch), batch_id)
 
     def merge_web(self, batch: DataFrame, batch_id: int) -> None:
-        self.web.accumulate(fe.web_partials(batch, self.settings), WEB_COMBINE, batch_id)
+        self.web.add(fe.web_partials(batch, self.settings), batch_id)
 
     def merge_claims(self, batch: DataFrame, batch_id: int) -> None:
-        self.claims.accumulate(fe.claims_partials(batch), CLAIMS_COMBINE, batch_id)
+        self.claims.add(fe.claims_partials(batch), batch_id)
 
     # features from the partials ------------------------------------------------
     def _app_partials(self) -> DataFrame:
@@ -157,11 +156,11 @@ def stream_app_features(spark: SparkSession, folder: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.merge_app(batch, batch_id)
-        current.write_version(tables.app_features(), batch_id)
+        current.replace(tables.app_features(), batch_id)
 
     _run(read_log_stream(spark, folder, "app_usage", APP_SCHEMA), handle,
          f"{root}/_checkpoint_app")
-    return tables.app_features()
+    return current.read() or tables.app_features()
 
 
 def stream_web_features(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -173,11 +172,11 @@ def stream_web_features(spark: SparkSession, folder: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.merge_web(batch, batch_id)
-        current.write_version(tables.web_features(), batch_id)
+        current.replace(tables.web_features(), batch_id)
 
     _run(read_log_stream(spark, folder, "web_visits", WEB_SCHEMA), handle,
          f"{root}/_checkpoint_web")
-    return tables.web_features()
+    return current.read() or tables.web_features()
 
 
 def stream_claims_features(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -189,11 +188,11 @@ def stream_claims_features(spark: SparkSession, folder: str, state_dir: str | No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.merge_claims(batch, batch_id)
-        current.write_version(tables.claims_features(), batch_id)
+        current.replace(tables.claims_features(), batch_id)
 
     _run(read_log_stream(spark, folder, "claims", CLAIMS_SCHEMA), handle,
          f"{root}/_checkpoint_claims")
-    return tables.claims_features()
+    return current.read() or tables.claims_features()
 
 
 def stream_enrich_web_visits(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -226,8 +225,7 @@ def stream_input_validation(spark: SparkSession, folder: str, state_dir: str | N
 
     Rows with a null member, a null time or a member absent from the member
     table go to a quarantine table with their reason; the rest go on to a
-    clean table.  Each batch is written under its own batch partition with
-    dynamic overwrite, so a replayed batch replaces its own output.
+    clean table.  A replayed batch takes the place of its first attempt in both.
     """
     root = _state_root(spark, "input_validation", state_dir)
     ensure_checkpoint_dir(spark)
@@ -235,29 +233,27 @@ def stream_input_validation(spark: SparkSession, folder: str, state_dir: str | N
     # The member keys are fixed for the run: compute them once, not per batch.
     known = members.select("member_id").where(F.col("member_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True)).checkpoint(eager=True)
+    counts = []
     for name, columns, has_time in SCORING_LOGS:
-        def handle(batch: DataFrame, batch_id: int, name=name, has_time=has_time) -> None:
+        quarantine = KeyedTable(spark, f"{root}/quarantine/{name}")
+        clean = KeyedTable(spark, f"{root}/clean/{name}")
+
+        def handle(batch: DataFrame, batch_id: int, has_time=has_time, quarantine=quarantine, clean=clean) -> None:
             reason = qa.log_reasons(batch, has_time)
             tagged = batch.join(known, "member_id", "left").select(
                 *batch.columns,
                 F.coalesce(reason, F.when(F.col("_known").isNull(), F.lit("unknown_member")))
                 .alias("reason"))
-            tagged = tagged.withColumn("batch", F.lit(batch_id)).persist()
-            (tagged.where(F.col("reason").isNotNull())
-             .select(F.lit(name).alias("table"), "reason",
-                     F.to_json(F.struct(*batch.columns)).alias("row"), "batch")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("table", "batch").parquet(f"{root}/quarantine"))
-            (tagged.where(F.col("reason").isNull()).drop("reason")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{root}/clean/{name}"))
+            tagged = tagged.persist()
+            quarantine.add(tagged.where(F.col("reason").isNotNull()), batch_id)
+            clean.add(tagged.where(F.col("reason").isNull()).drop("reason"), batch_id)
             tagged.unpersist()
 
         _run(read_log_stream(spark, folder, name, columns), handle, f"{root}/_checkpoint_{name}")
-    schema = "reason string, row string, table string, batch bigint"
-    quarantine = spark.read.schema(schema).parquet(f"{root}/quarantine")
-    return quarantine.groupBy("table", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
+        held = quarantine.read() or _empty(spark, T.StructType([T.StructField("reason", T.StringType())]))
+        counts.append(held.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table"), "reason", "rows"))
+    return qa.union_all(counts)
 
 
 def _stream_scoring_partials(spark: SparkSession, folder: str, root: str,
@@ -316,10 +312,9 @@ def stream_score_outreach(spark: SparkSession, folder: str, state_dir: str | Non
     def rebuild() -> None:
         matrix = holder["tables"].feature_matrix(members)
         effects = model.effects(matrix, carry=tg.CONTEXT_COLUMNS)
-        weighted = tg.weighted_uplift(tg.priority_score(effects, largest))
+        weighted = tg.weighted_uplift(tg.priority_score(effects, largest), digits=None)
         selected = sj.outreach_selection(tg.rank_members(weighted))
-        version = (listing.version() or 0) + 1
-        listing.write_version(selected, version)
+        listing.replace(selected)
 
     holder["tables"] = PartialTables(spark, root)
     _stream_scoring_partials(spark, folder, root, rebuild)

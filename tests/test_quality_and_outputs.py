@@ -96,12 +96,12 @@ def test_keyed_table_upsert_is_idempotent(spark):
 
 
 def test_accumulate_replay_does_not_double_count(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="acc-") + "/t", ["k"])
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="acc-") + "/t", ["k"], {"n": "sum"})
     first = spark.createDataFrame([(1, 2), (None, 1)], "k long, n long")
     second = spark.createDataFrame([(1, 3), (2, 1)], "k long, n long")
-    table.accumulate(first, {"n": "sum"}, version=0)
-    table.accumulate(second, {"n": "sum"}, version=1)
-    table.accumulate(second, {"n": "sum"}, version=1)
+    table.add(first, version=0)
+    table.add(second, version=1)
+    table.add(second, version=1)
     assert sorted(map(tuple, table.read().collect()), key=str) == \
         sorted([(1, 5), (2, 1), (None, 1)], key=str)
 

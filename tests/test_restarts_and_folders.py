@@ -13,7 +13,7 @@ from conftest import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from churnlift.config import DEFAULT_MODEL_PARAMS, DEFAULT_SETTINGS
-from churnlift.operators.model import SLearner, fingerprint
+from churnlift.operators.model import INPUT_NAMES_FILE, SLearner, fingerprint
 from churnlift.plans import feature_jobs as fj
 from churnlift.sources.outputs import KeyedTable
 from churnlift.sources.tables import MissingInputError
@@ -59,9 +59,9 @@ def test_a_missing_log_is_an_error(spark):
 
 
 def test_a_merge_stopped_before_its_commit_is_done_again(spark, monkeypatch):
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["k"])
+    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["k"], {"n": "sum"})
     rows = lambda *r: spark.createDataFrame(r, "k int, n long")
-    table.accumulate(rows((1, 1), (2, 1)), {"n": "sum"}, 0)
+    table.add(rows((1, 1), (2, 1)), 0)
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -69,10 +69,15 @@ def test_a_merge_stopped_before_its_commit_is_done_again(spark, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(table, "_commit", stop)
         with pytest.raises(KeyboardInterrupt):
-            table.accumulate(rows((1, 5)), {"n": "sum"}, 1)
+            table.add(rows((1, 5)), 1)
     for _ in range(2):  # again after the stop, and once more as a replay
-        table.accumulate(rows((1, 5)), {"n": "sum"}, 1)
+        table.add(rows((1, 5)), 1)
         assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 1)]
+    monkeypatch.setattr(table, "MAX_PARTS", 2)
+    for version in (2, 2, 3):  # 2 is written as a whole version, twice
+        table.add(rows((2, 1)), version)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 3)]
+    assert len(table._committed()) == 2
 
 
 def test_tenure_does_not_depend_on_the_machines_time_zone():
@@ -102,11 +107,10 @@ def test_models_are_told_apart_by_settings_and_files(spark, part_files):
 
 
 def test_a_damaged_model_is_an_error(spark):
-    path = tempfile.mkdtemp() + "/m"
-    assert not SLearner.is_saved(spark, path)
-    spark.createDataFrame([("x",)], "value string").write.text(f"{path}/input_names.txt")
-    from churnlift.operators import model
-    spark.createDataFrame([("x",)], "value string").write.mode("overwrite").text(f"{path}/{model.INPUT_NAMES_FILE}")
-    assert SLearner.is_saved(spark, path)
+    folder = tempfile.mkdtemp()
+    path = f"{folder}/m"
+    assert SLearner.find(spark, folder) is None
+    spark.createDataFrame([("x",)], "value string").write.text(f"{path}/{INPUT_NAMES_FILE}")
+    assert SLearner.find(spark, folder) == path
     with pytest.raises(Exception):
         SLearner.load(spark, path)
