@@ -4,7 +4,11 @@ The formats are learned by grammar inference.  The examples of a kind form a
 prefix tree; states whose continuations do not differ significantly are merged,
 which leaves a small probabilistic automaton.  A candidate is a long run of
 credential characters.  It is a secret if an automaton of credentials gives it a
-much higher likelihood than the automaton of ordinary runs does.
+much higher likelihood than the automaton of ordinary runs and plain text do.
+
+Long runs without a label may be credentials themselves, in some sources most of them.
+So those that look like labelled credentials and unlike plain text are no examples of
+ordinary runs.  Plain text is learned from runs too short for a credential.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +33,20 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 MIN_VALUE = 8
+SHORT_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{2,7}(?![A-Za-z0-9+/_.=-])")
 
 #: Documents that examples are taken from, examples per kind, and characters used of each.
 SAMPLE_DOCUMENTS, EXAMPLES, EXAMPLE_CHARS = 20_000, 500, 64
 #: Natural logarithm of how much likelier a secret must be as a credential than as an ordinary run.
 MARGIN = 6.0
+#: How far below the worst labelled credential, per character, an unlabelled one may fit its format.
+FIT_SLACK = 0.2
 #: Probability kept for characters that a state has not seen, shared by 67 characters.
 UNSEEN = 0.01 / 67
+#: Characters that mostly stand together in plain text, how often the next one is of the
+#: same group, and how many observed characters this guess weighs as much as.
+GROUPS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/_.=-")
+SAME_GROUP, GUESS_WEIGHT = 0.9, 20
 
 REPORT = T.StructType([
     T.StructField("n_assign", T.LongType()), T.StructField("n_access", T.LongType()),
@@ -132,32 +143,74 @@ class FormatAutomaton:
         return total + self.table[state][0]
 
 
+class PlainText:
+    """Likelihood of a run as plain text, where a character depends on the one before it."""
+
+    def __init__(self, examples: list[str]):
+        pairs = Counter(p for text in examples for p in zip(" " + text, text))
+        seen = Counter()
+        for (before, _), n in pairs.items():
+            seen[before] += n
+        group = {c: g for g in GROUPS for c in g}
+        self.table = {}
+        for before in [" ", *group]:
+            for letter, own in group.items():
+                if before == " ":
+                    guess = 1 / len(GROUPS)
+                else:
+                    guess = SAME_GROUP if before in own else (1 - SAME_GROUP) / (len(GROUPS) - 1)
+                self.table[before, letter] = math.log(
+                    (pairs[before, letter] + GUESS_WEIGHT * guess / len(own)) / (seen[before] + GUESS_WEIGHT))
+
+    def log_likelihood(self, text: str) -> float:
+        return sum(map(self.table.__getitem__, zip(" " + text, text)))
+
+
 @dataclass(frozen=True)
 class Formats:
-    """Automata of credentials by kind, and one of ordinary runs."""
+    """Automata of credentials by kind, and models of what is no credential."""
 
     credentials: dict[str, FormatAutomaton]
-    ordinary: FormatAutomaton | None
+    ordinary: list[FormatAutomaton | PlainText]
 
     def is_secret(self, run: str) -> bool:
-        if not self.credentials or self.ordinary is None:
+        if not self.credentials:
             return False
-        plain = self.ordinary.log_likelihood(run)
+        plain = max(a.log_likelihood(run) for a in self.ordinary)
         return max(a.log_likelihood(run) for a in self.credentials.values()) - plain >= MARGIN
 
 
+def least_fit(examples: list[str]) -> float:
+    """Likelihood per character that a new credential of the examples' kind hardly falls below.
+
+    Each half of the examples is judged by the automaton of the other half.
+    """
+    halves = examples[::2], examples[1::2]
+    return min(FormatAutomaton(known).log_likelihood(v) / len(v)
+               for known, new in (halves, halves[::-1]) for v in new) - FIT_SLACK
+
+
 def infer_formats(examples: list[tuple[str, str]]) -> Formats:
-    """Automata from (kind, value) pairs; the kind ``ordinary`` holds runs that are no credentials.
+    """Automata from (kind, value) pairs.
 
-    Kinds with under five examples are left out; without ordinary runs or
-    credentials nothing is found by format.
+    The kind ``short`` holds runs too short for a credential, and ``ordinary`` long runs
+    without a label, credentials among them.  Kinds with under five examples are left out;
+    without credentials nothing is found by format.
     """
     values = defaultdict(list)
     for kind, value in examples:
         values[kind].append(value)
+    plain = PlainText(values.pop("short", []))
+    unlabelled = values.pop("ordinary", [])
     made = {k: FormatAutomaton(sorted(v)) for k, v in sorted(values.items()) if len(v) >= 5}
-    ordinary = made.pop("ordinary", None)
-    return Formats(made, ordinary)
+    least = {k: least_fit(sorted(values[k])) for k in made}
+
+    def like_credential(run: str) -> bool:
+        needed = plain.log_likelihood(run) + MARGIN
+        return any(a.log_likelihood(run) >= max(needed, least[k] * len(run)) for k, a in made.items())
+
+    ordinary = sorted(v for v in unlabelled if not like_credential(v))
+    return Formats(made, [plain, *([FormatAutomaton(ordinary)] if len(ordinary) >= 5 else [])])
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -193,7 +246,8 @@ def find_secrets(text: str | None, formats: Formats) -> list[tuple[int, int, int
 def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[str, str]]:
     """Examples for ``infer_formats`` from about ``limit`` documents, chosen by a hash of the text.
 
-    The patterns label credentials; other long runs with a digit are ordinary.
+    The patterns label credentials; other long runs with a digit count as ordinary until
+    ``infer_formats`` looks at them.
     At most ``EXAMPLES`` different values per kind reach the driver.
     """
     total = docs.count()
@@ -203,12 +257,13 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
     def build():
         def runs(text):
             text = text or ""
-            spans = find_secrets(text, Formats({}, None))
+            spans = find_secrets(text, Formats({}, []))
             values = [(KINDS[k], text[v:e][:EXAMPLE_CHARS]) for _, k, e, v in spans]
             taken = [(s, e) for s, _, e, _ in spans]
             values += [("ordinary", m[0][:EXAMPLE_CHARS]) for m in RUN.finditer(text)
                        if any(c.isdigit() for c in m[0])
                        and not any(m.start() < b and a < m.end() for a, b in taken)]
+            values += [("short", run) for run in set(SHORT_RUN.findall(text))]
             return ([{"kind": k, "value": v} for k, v in values],)
         return runs
 
@@ -216,7 +271,7 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
     examples = (map_text(chosen, build, T.StructType([T.StructField("runs", T.ArrayType(kind))]))
                 .select(F.inline("runs")).distinct())
     found = []
-    for name in ("assign", "access", "hex", "ordinary"):
+    for name in ("assign", "access", "hex", "ordinary", "short"):
         rows = examples.filter(F.col("kind") == name).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
         found.append(rows)
     union = found[0]
