@@ -2,9 +2,10 @@
 
 The formats are learned by grammar inference.  The examples of a kind form a
 prefix tree; states whose continuations do not differ significantly are merged,
-which leaves a small probabilistic automaton.  A candidate is a long run of
-credential characters.  It is a secret if an automaton of credentials gives it a
-much higher likelihood than the automaton of ordinary runs and plain text do.
+which leaves a small probabilistic automaton.  A candidate is any run of credential
+characters that is as long as the shortest labelled value.  It is a secret if an
+automaton of credentials gives it a much higher likelihood than the automata of
+ordinary words and numbers and plain text do.
 
 Long runs without a label may be credentials themselves, in some sources most of them.
 So those that look like labelled credentials and unlike plain text are no examples of
@@ -17,7 +18,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-MIN_VALUE = 8
+MIN_VALUE, MIN_HEX = 8, 32
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+DIGIT = re.compile("[0-9]")
 SHORT_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{2,7}(?![A-Za-z0-9+/_.=-])")
 
 #: Documents that examples are taken from, examples per kind, and characters used of each.
@@ -47,6 +49,8 @@ UNSEEN = 0.01 / 67
 #: same group, and how many observed characters this guess weighs as much as.
 GROUPS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/_.=-")
 SAME_GROUP, GUESS_WEIGHT = 0.9, 20
+#: Verdicts on runs that a task remembers, since words come again and again.
+REMEMBERED = 200_000
 
 REPORT = T.StructType([
     T.StructField("n_assign", T.LongType()), T.StructField("n_access", T.LongType()),
@@ -172,12 +176,20 @@ class Formats:
 
     credentials: dict[str, FormatAutomaton]
     ordinary: list[FormatAutomaton | PlainText]
+    verdicts: dict[str, bool] = field(default_factory=dict, compare=False)
 
     def is_secret(self, run: str) -> bool:
         if not self.credentials:
             return False
-        plain = max(a.log_likelihood(run) for a in self.ordinary)
-        return max(a.log_likelihood(run) for a in self.credentials.values()) - plain >= MARGIN
+        verdict = self.verdicts.get(run)
+        if verdict is None:
+            likelihood = max(a.log_likelihood(run) for a in self.credentials.values())
+            verdict = all(likelihood - a.log_likelihood(run) >= MARGIN for a in self.ordinary)
+            if len(run) <= EXAMPLE_CHARS:
+                if len(self.verdicts) >= REMEMBERED:
+                    self.verdicts.clear()
+                self.verdicts[run] = verdict
+        return verdict
 
 
 def least_fit(examples: list[str]) -> float:
@@ -193,24 +205,25 @@ def least_fit(examples: list[str]) -> float:
 def infer_formats(examples: list[tuple[str, str]]) -> Formats:
     """Automata from (kind, value) pairs.
 
-    The kind ``short`` holds runs too short for a credential, and ``ordinary`` long runs
-    without a label, credentials among them.  Kinds with under five examples are left out;
+    The kind ``short`` holds runs too short for a credential.  ``word`` and ``ordinary`` hold
+    longer ones without a label, credentials among them: those without a digit, and those with
+    one, which would be lost among the words.  Kinds with under five examples are left out;
     without credentials nothing is found by format.
     """
     values = defaultdict(list)
     for kind, value in examples:
         values[kind].append(value)
     plain = PlainText(values.pop("short", []))
-    unlabelled = values.pop("ordinary", [])
+    unlabelled = [values.pop(kind, []) for kind in ("word", "ordinary")]
     made = {k: FormatAutomaton(sorted(v)) for k, v in sorted(values.items()) if len(v) >= 5}
     least = {k: least_fit(sorted(values[k])) for k in made}
 
     def like_credential(run: str) -> bool:
-        needed = plain.log_likelihood(run) + MARGIN
+        needed = plain.log_likelihood(run)
         return any(a.log_likelihood(run) >= max(needed, least[k] * len(run)) for k, a in made.items())
 
-    ordinary = sorted(v for v in unlabelled if not like_credential(v))
-    return Formats(made, [plain, *([FormatAutomaton(ordinary)] if len(ordinary) >= 5 else [])])
+    ordinary = [sorted(v for v in runs if not like_credential(v)) for runs in unlabelled]
+    return Formats(made, [plain, *[FormatAutomaton(runs) for runs in ordinary if len(runs) >= 5]])
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -224,6 +237,12 @@ def base_spans(text: str) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def candidate_runs(text: str) -> list[tuple[int, int]]:
+    """Places of all runs that may be credentials, without the full stop of a sentence."""
+    places = [(m.start(), m.start() + len(m[0].rstrip("."))) for m in RUN.finditer(text)]
+    return [(start, end) for start, end in places if end - start >= MIN_VALUE]
+
+
 def find_secrets(text: str | None, formats: Formats) -> list[tuple[int, int, int, int]]:
     """All secrets of a text as (start, kind, end, start of the value), by start and kind.
 
@@ -231,22 +250,20 @@ def find_secrets(text: str | None, formats: Formats) -> list[tuple[int, int, int
     """
     text = text or ""
     found, formatted = base_spans(text), []
-    for run in RUN.finditer(text):
-        start, end = run.span()
-        found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text, start, end)]
-        if any(c.isdigit() for c in run[0]):
+    for start, end in candidate_runs(text):
+        if end - start >= MIN_HEX:
+            found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text, start, end)]
+        if formats.is_secret(text[start:end]):
             formatted.append((start, end))
-    if formatted:
-        known = [(s, e) for s, _, e, _ in found]
-        found += [(s, 3, e, s) for s, e in formatted
-                  if not any(s < b and a < e for a, b in known) and formats.is_secret(text[s:e])]
+    known = [(s, e) for s, _, e, _ in found]
+    found += [(s, 3, e, s) for s, e in formatted if not any(s < b and a < e for a, b in known)]
     return sorted(found)
 
 
 def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[str, str]]:
     """Examples for ``infer_formats`` from about ``limit`` documents, chosen by a hash of the text.
 
-    The patterns label credentials; other long runs with a digit count as ordinary until
+    The patterns label credentials; other candidates count as ordinary until
     ``infer_formats`` looks at them.
     At most ``EXAMPLES`` different values per kind reach the driver.
     """
@@ -260,9 +277,8 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
             spans = find_secrets(text, Formats({}, []))
             values = [(KINDS[k], text[v:e][:EXAMPLE_CHARS]) for _, k, e, v in spans]
             taken = [(s, e) for s, _, e, _ in spans]
-            values += [("ordinary", m[0][:EXAMPLE_CHARS]) for m in RUN.finditer(text)
-                       if any(c.isdigit() for c in m[0])
-                       and not any(m.start() < b and a < m.end() for a, b in taken)]
+            values += [("ordinary" if DIGIT.search(text, s, e) else "word", text[s:min(e, s + EXAMPLE_CHARS)])
+                       for s, e in candidate_runs(text) if not any(s < b and a < e for a, b in taken)]
             values += [("short", run) for run in set(SHORT_RUN.findall(text))]
             return ([{"kind": k, "value": v} for k, v in values],)
         return runs
@@ -271,7 +287,7 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
     examples = (map_text(chosen, build, T.StructType([T.StructField("runs", T.ArrayType(kind))]))
                 .select(F.inline("runs")).distinct())
     found = []
-    for name in ("assign", "access", "hex", "ordinary", "short"):
+    for name in ("assign", "access", "hex", "word", "ordinary", "short"):
         rows = examples.filter(F.col("kind") == name).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
         found.append(rows)
     union = found[0]
