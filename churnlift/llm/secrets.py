@@ -19,6 +19,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 DIGIT = re.compile("[0-9]")
 SHORT_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{2,7}(?![A-Za-z0-9+/_.=-])")
 
-#: Documents that examples are taken from, examples per kind, and characters used of each.
+#: Documents that ordinary runs are taken from, examples per kind, and characters used of each.
 SAMPLE_DOCUMENTS, EXAMPLES, EXAMPLE_CHARS = 20_000, 500, 64
 #: Natural logarithm of how much likelier a secret must be as a credential than as an ordinary run.
 MARGIN = 6.0
@@ -261,39 +262,44 @@ def find_secrets(text: str | None, formats: Formats) -> list[tuple[int, int, int
 
 
 def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[str, str]]:
-    """Examples for ``infer_formats`` from about ``limit`` documents, chosen by a hash of the text.
+    """Examples for ``infer_formats``: credentials that the patterns label in any document, and other runs.
 
-    The patterns label credentials; other candidates count as ordinary until
-    ``infer_formats`` looks at them.
+    The other runs come from about ``limit`` documents, chosen by a hash of the text, and count as
+    ordinary until ``infer_formats`` looks at them.
     At most ``EXAMPLES`` different values per kind reach the driver.
     """
-    total = docs.count()
-    chosen = docs.select("text") if total <= limit else docs.select("text").filter(
+    texts, total = docs.select("text"), docs.count()
+    chosen = texts if total <= limit else texts.filter(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * limit / total))
 
-    def build():
+    def label():
+        def runs(text):
+            text = text or ""
+            return ([{"kind": KINDS[k], "value": text[v:e][:EXAMPLE_CHARS]}
+                     for _, k, e, v in find_secrets(text, Formats({}, []))],)
+        return runs
+
+    def leave():
         def runs(text):
             text = text or ""
-            spans = find_secrets(text, Formats({}, []))
-            values = [(KINDS[k], text[v:e][:EXAMPLE_CHARS]) for _, k, e, v in spans]
-            taken = [(s, e) for s, _, e, _ in spans]
-            values += [("ordinary" if DIGIT.search(text, s, e) else "word", text[s:min(e, s + EXAMPLE_CHARS)])
-                       for s, e in candidate_runs(text) if not any(s < b and a < e for a, b in taken)]
+            taken = [(s, e) for s, _, e, _ in find_secrets(text, Formats({}, []))]
+            values = [("ordinary" if DIGIT.search(text, s, e) else "word", text[s:min(e, s + EXAMPLE_CHARS)])
+                      for s, e in candidate_runs(text) if not any(s < b and a < e for a, b in taken)]
             values += [("short", run) for run in set(SHORT_RUN.findall(text))]
             return ([{"kind": k, "value": v} for k, v in values],)
         return runs
 
     kind = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
-    examples = (map_text(chosen, build, T.StructType([T.StructField("runs", T.ArrayType(kind))]))
-                .select(F.inline("runs")).distinct())
-    found = []
-    for name in ("assign", "access", "hex", "word", "ordinary", "short"):
-        rows = examples.filter(F.col("kind") == name).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
-        found.append(rows)
-    union = found[0]
-    for more in found[1:]:
-        union = union.unionByName(more)
-    return [(r.kind, r.value) for r in union.collect()]
+    found = T.StructType([T.StructField("runs", T.ArrayType(kind))])
+    # Kept for the choice by kind, so that the texts are searched once.
+    examples = (map_text(texts, label, found).unionByName(map_text(chosen, leave, found))
+                .select(F.inline("runs")).distinct().persist())
+    try:
+        parts = [examples.filter(F.col("kind") == name).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
+                 for name in ("assign", "access", "hex", "word", "ordinary", "short")]
+        return [(r.kind, r.value) for r in reduce(DataFrame.unionByName, parts).collect()]
+    finally:
+        examples.unpersist()
 
 
 def mask_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
