@@ -199,8 +199,9 @@ def least_fit(examples: list[str]) -> float:
     Each half of the examples is judged by the automaton of the other half.
     """
     halves = examples[::2], examples[1::2]
-    return min(FormatAutomaton(known).log_likelihood(v) / len(v)
-               for known, new in (halves, halves[::-1]) for v in new) - FIT_SLACK
+    automata = [FormatAutomaton(half) for half in halves]
+    return min(automaton.log_likelihood(v) / len(v)
+               for automaton, new in zip(automata, halves[::-1]) for v in new) - FIT_SLACK
 
 
 def infer_formats(examples: list[tuple[str, str]]) -> Formats:
