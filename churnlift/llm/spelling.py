@@ -5,8 +5,6 @@ the node that the edge leads to.  Chains without branches are one edge, so long
 The trie is searched for all words at once and level by level.  A state says how far a
 word is read, at which node that led, and whether its one edit is spent; joining the states
 with the edges of a level gives the states of the next.  States that end at a word are its neighbours.
-
-Only words with a later or longer neighbour find each other this way; the pairs are then read in both directions.
 """
 
 from __future__ import annotations
@@ -33,7 +31,8 @@ MOST_BROADCAST = 200_000
 #: Different words held by a task before it hands on their counts.
 HELD = 300_000
 
-END = "\x00"
+#: Marks in front of a word, and behind it.
+FORWARDS, BACKWARDS, END = "\x01", "\x02", "\x00"
 
 # Letters of Latin-1 in lower case (A to Z only); everything else parts words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
@@ -69,12 +68,12 @@ def _shared_start(first: pd.Series, last: pd.Series) -> pd.Series:
     return pd.Series([os.path.commonprefix(pair) for pair in zip(first, last)], dtype=object)
 
 
-def _edges(paths: DataFrame) -> DataFrame:
+def _edges(words: DataFrame) -> DataFrame:
     """The trie's edges below the nodes that the words have reached.
 
     The words below an edge share what its first and its last word share.
     """
-    return (paths.groupBy(F.left("term", "depth").alias("node"), F.substr("term", F.col("depth") + 1, F.lit(1)).alias("next"))
+    return (words.groupBy("node", F.substr("term", F.col("read") + 1, F.lit(1)).alias("next"))
             .agg(F.min("term").alias("first"), F.max("term").alias("last"))
             .select("node", "next", _shared_start("first", "last").alias("child")))
 
@@ -82,43 +81,50 @@ def _edges(paths: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (``word``, ``near``) that differ by one inserted, deleted or replaced character, in both directions.
 
-    ``words`` holds each word once, in a column ``word``.
+    ``words`` holds each word once, in a column ``word``.  One edit leaves the first or the second half of a word as it
+    is.  So the trie holds every word twice, forwards and backwards, and edits are looked for in second halves
+    only, where nodes have few edges.  Of two words the shorter one, or the one with the smaller character, finds the other.
     """
-    ensure_checkpoint_dir(words.sparkSession)
-    paths = words.select(F.concat("word", F.lit(END)).alias("term"), F.lit(0).alias("depth")).checkpoint(eager=True)
-    spent, pairs = None, []
-    while not paths.isEmpty():
-        edges = _edges(paths).checkpoint(eager=True)
-        below = F.broadcast(edges) if edges.count() <= MOST_BROADCAST else edges
-        depth = F.length("node")
-        label, size = F.substr("child", depth + 1), F.length("child") - depth
-        unread = lambda at: F.substr("term", F.col(at) + 1)
-        # The edit falls into this edge: the word has another character there, or lacks one.
-        part = unread("depth")
-        replaced = (F.left(part, size) < label) & (F.length(part) >= size) & (F.levenshtein(F.left(part, size), label, 1) == 1)
-        lacking = (F.length(part) >= size - 1) & (F.levenshtein(F.left(part, size - 1), label, 1) == 1)
-        step = (paths.withColumn("node", F.left("term", "depth")).join(below, "node")
-                .select("term", "child", F.explode(F.array_compact(F.array(
-                    F.when(replaced, F.col("depth") + size), F.when(lacking, F.col("depth") + size - 1)))).alias("read")))
-        if spent is not None:
-            # The edit is spent: the rest has to agree.
-            followed = (spent.withColumn("next", F.substr("term", F.col("read") + 1, F.lit(1)))
-                        .join(below, ["node", "next"]).filter(F.startswith(unread("read"), label))
-                        .select("term", "child", (F.col("read") + size).alias("read")))
-            step = step.unionByName(followed)
-        step = step.distinct().checkpoint(eager=True)
-        whole = F.endswith("child", F.lit(END))
-        pairs.append(step.filter(whole & (F.col("read") == F.length("term"))).select("term", F.col("child").alias("other")))
-        spent = step.filter(~whole & (F.col("read") < F.length("term"))).withColumnRenamed("child", "node")
-        paths = (paths.withColumn("node", F.left("term", "depth")).withColumn("next", F.substr("term", F.col("depth") + 1, F.lit(1)))
-                 .join(below, ["node", "next"]).filter(~whole)
-                 .select("term", F.length("child").alias("depth")).checkpoint(eager=True))
-    found = words.sparkSession.createDataFrame([], "term string, other string")
-    for part in pairs:
-        found = found.unionByName(part)
-    text = lambda name: F.substr(name, F.lit(1), F.length(name) - 1)
-    found = found.select(text("term").alias("word"), text("other").alias("near"))
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    spark = words.sparkSession
+    ensure_checkpoint_dir(spark)
+    states = (words.select(F.explode(F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))).alias("term"))
+              .select(F.concat("term", F.lit(END)).alias("term"), F.lit("").alias("node"), F.lit(0).alias("read"), F.lit(0).alias("edits"))
+              .checkpoint(eager=True))
+    edited = spark.createDataFrame([], states.schema)
+    size = F.length("term") - 2
+    exact = F.when(F.startswith("term", F.lit(FORWARDS)), F.floor(size / 2)).otherwise(F.ceil(size / 2)) + 1
+    unread, whole = F.substr("term", F.col("read") + 1), F.endswith("node", F.lit(END))
+    label = F.substr("child", F.length("node") + 1)
+    useful = ~whole | ((F.col("edits") == 1) & (F.col("read") == F.length("term")))
+    while True:
+        unedited = states.filter("edits = 0")
+        edges = _edges(unedited).checkpoint(eager=True)
+        many = edges.count()
+        if not many:
+            break
+        below = F.broadcast(edges) if many <= MOST_BROADCAST else edges
+        # The whole edge agrees with the word.  States that have reached a whole word stay.
+        agreed = (states.unionByName(edited).withColumn("next", F.left(unread, F.lit(1))).join(below, ["node", "next"], "left")
+                  .filter(whole | F.startswith(unread, label))
+                  .select("term", F.coalesce("child", "node").alias("node"),
+                          (F.col("read") + F.coalesce(F.length(label), F.lit(0))).cast("int").alias("read"), "edits")
+                  .filter(useful))
+        # Or the edit falls into the edge: the word has another character there, or lacks one.
+        long = F.length(label)
+        replaced = (F.left(unread, long) < label) & (F.length(unread) >= long) & (F.levenshtein(F.left(unread, long), label, 1) == 1)
+        lacking = (F.length(unread) >= long - 1) & (F.levenshtein(F.left(unread, long - 1), label, 1) == 1)
+        edited = (unedited.join(below.drop("next"), "node").filter(F.length("child") > exact)
+                  .select("term", F.col("child").alias("node"), F.explode(F.array_compact(F.array(
+                      F.when(replaced, F.col("read") + long), F.when(lacking, F.col("read") + long - 1)))).alias("read"),
+                      F.lit(1).alias("edits"))
+                  .filter(useful))
+        states = agreed.checkpoint(eager=True)
+    plain = lambda c: F.substr(c, F.lit(2), F.length(c) - 2)
+    ends = (states.unionByName(edited).filter(whole & (F.left("term", F.lit(1)) == F.left("node", F.lit(1))))
+            .select(F.startswith("term", F.lit(FORWARDS)).alias("forwards"), plain("term").alias("word"), plain("node").alias("near")))
+    found = (ends.select(*[F.when(F.col("forwards"), F.col(c)).otherwise(F.reverse(c)).alias(c) for c in ("word", "near")])
+             .distinct().checkpoint(eager=True))
+    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def spelling_groups(words: DataFrame) -> DataFrame:
