@@ -132,8 +132,6 @@ class ModelParams:
     max_bins: int = 32
     seed: int = 42
     validation_share: float = 0.2
-    # Of the training rows.  More for larger tables; another number gives another model.
-    partitions: int = 8
     checkpoint_interval: int = 10
     # Node-id caching pays off for deep trees only; depth-4 trees are cheaper
     # to ship to the executors at each level.

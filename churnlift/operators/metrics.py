@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,61 @@ def qini_curve(scored: DataFrame, effect: str = "cate", treatment: str = "outrea
     return origin.unionByName(points)
 
 
+def _gain(counts: np.ndarray, members: np.ndarray, everyone: np.ndarray) -> np.ndarray:
+    """Churns prevented beyond random targeting; the last axis holds contacted, their churners, others, their churners."""
+    def qini(c: np.ndarray) -> np.ndarray:
+        return np.where(c[..., 2] > 0, c[..., 3] * c[..., 0] / np.maximum(c[..., 2], 1e-9), 0.0) - c[..., 1]
+    return qini(counts) - members / (everyone[..., 0] + everyone[..., 2]) * qini(everyone)
+
+
+def qini_intervals(scored: DataFrame, effect: str = "cate", treatment: str = "outreach", label: str = "churn",
+                   draws: int = 2000, cells: int = 2000, seed: int = 42) -> DataFrame:
+    """Gain of the ranking over random targeting by tenth of the members, with a 95% bootstrap interval.
+
+    Drawing members anew only changes how often each kind of member (contacted or not, churned or not) occurs
+    at each place of the ranking.  So one pass counts the kinds in ``cells`` stretches of the ranking, and
+    the draws are made from these counts: their cost does not grow with the members.  The rows must be frozen.
+    """
+    spark = scored.sparkSession
+    size = scored.count()
+    if not size:
+        return spark.createDataFrame([], "tenth int, members long, gain double, lower double, upper double")
+    ranked = rank_and_accumulate(scored.select("member_id", effect, treatment, label),
+                                 [F.col(effect).desc(), F.col("member_id").asc()])
+    members = np.array([-(-k * size // 10) for k in range(1, 11)])
+    # Stretches end at every tenth, so the gain itself is exact.
+    tenth = F.size(F.filter(F.lit([int(m) for m in members]), lambda m: m < F.col("rank"))) + 1
+    kind = 2 * (1 - F.col(treatment)) + F.col(label)
+    counted = (ranked.groupBy(F.ceil(F.col("rank") * min(cells, size) / size).cast("int").alias("cell"), tenth.cast("int").alias("tenth"),
+                              kind.cast("int").alias("kind"))
+               .agg(F.count(F.lit(1)).alias("n")).orderBy("cell", "tenth", "kind").collect())
+    places = sorted({(r["cell"], r["tenth"]) for r in counted})
+    place = {p: i for i, p in enumerate(places)}
+    table = np.zeros((len(places), 4))
+    for r in counted:
+        table[place[r["cell"], r["tenth"]], r["kind"]] = r["n"]
+
+    def measures(tables: np.ndarray) -> np.ndarray:
+        """Gain at each tenth for tables of (draw, place, kind); a cut within a place takes its share."""
+        # Kinds in order: contacted stayed, contacted churned, others stayed, others churned.
+        groups = np.stack([tables[..., 0] + tables[..., 1], tables[..., 1], tables[..., 2] + tables[..., 3], tables[..., 3]], -1)
+        so_far = np.concatenate([np.zeros_like(groups[:, :1]), groups.cumsum(1)], 1)
+        heads = so_far[..., 0] + so_far[..., 2]
+        found = []
+        for sums, head in zip(so_far, heads):
+            found.append(np.stack([np.interp(members, head, sums[:, i]) for i in range(4)], -1))
+        return _gain(np.array(found), members, so_far[:, -1:])
+
+    gain = measures(table[None])[0]
+    pick = np.random.default_rng(seed)
+    share = (table / table.sum()).ravel()
+    drawn = np.concatenate([measures(pick.multinomial(size, share, 50).reshape(50, *table.shape).astype("f8"))
+                            for _ in range(-(-draws // 50))])
+    lower, upper = np.percentile(drawn, [2.5, 97.5], axis=0)
+    rows = [(i + 1, int(members[i]), *[float(v[i]) if i < 9 else 0.0 for v in (gain, lower, upper)]) for i in range(10)]
+    return spark.createDataFrame(rows, "tenth int, members long, gain double, lower double, upper double")
+
+
 def risk_deciles(scored: DataFrame, pos_weight: Column, score: str = "p_observed", label: str = "churn",
                  key: str = "member_id") -> DataFrame:
     """Predicted and observed churn per tenth of the members, highest risk first.

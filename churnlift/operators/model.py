@@ -22,6 +22,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +88,14 @@ def stratified_split(members: DataFrame, validation_share: float = 0.2, seed: in
 # Model
 # --------------------------------------------------------------------------
 
+def training_partitions(rows: int) -> int:
+    """Partitions for a fit: they follow the rows alone, so every cluster gives the same model.
+
+    Small tables get a few, since each partition costs a task in every round; large ones half a million rows each.
+    """
+    return max(min(-(-rows // 5000), 8), -(-rows // 500_000), 1)
+
+
 def _assert_inputs(df: DataFrame, names: Sequence[str]) -> None:
     missing = [c for c in names if c not in df.columns]
     if missing:
@@ -192,6 +201,18 @@ class SLearner:
         return cls(pipeline, names)
 
 
+def calibrated(rows: DataFrame, known: DataFrame, score: str = "p", label: str = LABEL_COLUMN) -> DataFrame:
+    """``rows`` with ``calibrated``: the rate of ``label`` that ``known`` members of about the same score have.
+
+    Isotonic regression: never falling, straight between known scores and level beyond them.  Equal scores are
+    one point, weighed by its members.
+    """
+    points = known.groupBy(score).agg(F.avg(label).alias("_rate"), F.count(F.lit(1)).cast("double").alias("_members"))
+    curve = IsotonicRegression(featuresCol=score, labelCol="_rate", weightCol="_members",
+                               predictionCol="calibrated").fit(points)
+    return curve.transform(rows)
+
+
 def fingerprint(tables: dict[str, DataFrame], *settings: object) -> str:
     """A key for a fitted model: the input files and everything that was set.
 

@@ -22,7 +22,7 @@ from churnlift.config import DEFAULT_MODEL_PARAMS, DEFAULT_SETTINGS, ModelParams
 from churnlift.operators import features as fe
 from churnlift.operators import metrics as me
 from churnlift.operators import targeting as tg
-from churnlift.operators.model import SLearner, fingerprint, stratified_split
+from churnlift.operators.model import SLearner, calibrated, fingerprint, stratified_split, training_partitions
 from churnlift.plans import scoring_jobs as sj
 from churnlift.session import ensure_checkpoint_dir, work_dir
 from churnlift.sources.outputs import write_ranked_csv
@@ -79,9 +79,9 @@ def train(spark: SparkSession, population: Population,
         balance = me.class_balance(table)
         pos_weight = balance.select("pos_weight").first()["pos_weight"]
         rows = table.join(split.where(F.col("split") == "train").select("member_id"), "member_id")
-        # Row sampling is seeded by partition: a fixed number of sorted partitions
-        # gives the same model on every cluster.
-        rows = rows.repartition(params.partitions, "member_id").sortWithinPartitions("member_id")
+        # Row sampling is seeded by partition: sorted partitions whose number follows
+        # the rows give the same model on every cluster.
+        rows = rows.repartition(training_partitions(table.count()), "member_id").sortWithinPartitions("member_id")
         model, path = SLearner.fit(rows, pos_weight, params), f"{folder}/{uuid.uuid4().hex}"
         model.save(spark, path)
         log.info("trained churn model saved to %s", path)
@@ -386,6 +386,25 @@ def qini_curve(spark: SparkSession, folder: str,
     return me.qini_curve(scores.where(F.col("split") == "validation"))
 
 
+def qini_intervals(spark: SparkSession, folder: str,
+                   params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
+    """How sure the gain of the model's ranking over random targeting is, by tenth of the validation members."""
+    scores = labelled_scores(_trained(spark, folder, params))
+    return me.qini_intervals(scores.where(F.col("split") == "validation"))
+
+
+def calibrated_churn(spark: SparkSession, folder: str,
+                     params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
+    """Churn probabilities of both populations on the scale of the churn that validation members showed."""
+    trained = _trained(spark, folder, params)
+    labelled = labelled_scores(trained).select(
+        F.lit("labelled").alias("population"), "member_id", "split", "churn", F.col("p_observed").alias("p"))
+    scoring = score_with_model(spark, load_population(spark, folder, False), trained.model).select(
+        F.lit("scoring").alias("population"), "member_id", F.lit(None).cast("string").alias("split"),
+        F.lit(None).cast("int").alias("churn"), F.col("churn_prob_no_outreach").alias("p"))
+    return calibrated(labelled.unionByName(scoring), labelled.where(F.col("split") == "validation"))
+
+
 def model_feature_importance(spark: SparkSession, folder: str,
                              params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Importance of each of the 40 model inputs in the fitted booster (sums to 1)."""
