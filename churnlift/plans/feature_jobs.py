@@ -16,7 +16,7 @@ from churnlift.operators import metrics as me
 from churnlift.operators import quality as qa
 from churnlift.operators.scoring import RuleScorer
 from churnlift.session import work_dir
-from churnlift.sources.outputs import KeyedTable, read_ranked_csv, write_ranked_csv
+from churnlift.sources.outputs import BatchTable, read_ranked_csv, write_ranked_csv
 from churnlift.sources.tables import (ALL_TABLES, SCORING_TABLES, TRAINING_TABLES,
                                       load_files_report, load_population, read_table)
 
@@ -208,27 +208,30 @@ def write_feature_tables(spark: SparkSession, folder: str, destination: str | No
 
     A re-run takes the place of the rows stored before.  Returns the stored table read back.
     """
-    destination = destination or work_dir(spark, "feature_tables")
-    parts = [fe.population_features(_labelled(spark, folder)).select(
-                 F.lit("labelled").alias("population"), "member_id", *FEATURE_COLUMNS),
-             fe.population_features(_scoring(spark, folder)).select(
-                 F.lit("scoring").alias("population"), "member_id", *FEATURE_COLUMNS)]
-    rows = parts[0].unionByName(parts[1])
-    table = KeyedTable(spark, destination, ["population", "member_id"], partition_by=["population"])
-    table.replace(rows)
-    return table.read_required().select("population", "member_id", *FEATURE_COLUMNS)
+    destination = destination or work_dir(spark, "population_features")
+    rows = None
+    for name, people in (("labelled", _labelled(spark, folder)), ("scoring", _scoring(spark, folder))):
+        part = fe.population_features(people).select(F.lit(name).alias("population"), "member_id", *FEATURE_COLUMNS)
+        rows = part if rows is None else rows.unionByName(part)
+    # Only the partitions of these populations are written anew.
+    (rows.write.partitionBy("population").option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .parquet(destination))
+    return spark.read.parquet(destination).select("population", "member_id", *FEATURE_COLUMNS)
 
 
 def upsert_member_scores(spark: SparkSession, folder: str, destination: str | None = None
                          ) -> DataFrame:
-    """Merge rule-scored effects of every scoring member into a keyed score table."""
+    """Merge rule-scored effects of every scoring member into a score table.
+
+    Each run adds a batch, and the newest row of a member counts.
+    """
     destination = destination or work_dir(spark, "member_scores", unique=True)
     effects = RuleScorer().effects(fe.population_features(_scoring(spark, folder))).select(
         "member_id", "churn_prob_no_outreach", "churn_prob_with_outreach", "cate",
         "cate_percentage_points")
-    table = KeyedTable(spark, destination, ["member_id"])
-    table.upsert(effects)
-    return table.read_required()
+    table = BatchTable(spark, destination, effects.schema)
+    table.write(effects, table.last_batch() + 1)
+    return table.newest(["member_id"])
 
 
 def write_outreach_csv(spark: SparkSession, folder: str, destination: str | None = None

@@ -1,28 +1,21 @@
-"""Output sinks: the ranked CSV contact list and keyed tables that are merged in place.
+"""Output sinks: the ranked CSV contact list and tables that grow batch by batch.
 
 The CSV list is written by a distributed sort, so part files hold ascending
 rank ranges and reading them in name order gives ranks 1, 2, 3 and so on.
 The header travels as the first row of the sort (ahead of rank 1), so the
 folder holds exactly one header line, at the top of its first part file,
 without funnelling the list through a single task.
-
-A keyed table is a folder of whole versions and parts, each committed by one line
-that names it.  Nothing written before is changed or removed: a merge that runs again for the same version
-(after a failure, or a replayed stream batch) writes a new folder, which takes the place of the first.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from churnlift.sources.tables import MissingInputError
-
 
 def write_ranked_csv(ranked: DataFrame, path: str, rank_col: str = "rank") -> None:
     """Write rows in rank order as CSV: one header line, nulls as empty fields.
@@ -55,100 +48,43 @@ def read_ranked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-class KeyedTable:
-    """A table keyed by columns, stored under one folder.
+class BatchTable:
+    """A Parquet folder partitioned by batch number.
 
-    With ``combine``, the rows of equal keys add up column by column (``"sum"``, ``"min"`` or ``"max"``), and a
-    merge writes only its own rows; reading combines them.
+    A batch that is written again, after a failure or as a replay, takes the place of its first attempt: Spark
+    overwrites that partition and no other.  Rows of different batches pile up, and reading combines them.
     """
 
-    COMMITS = "_commits"
-    COMMIT_SCHEMA = "version long, whole boolean, folder string"
-    #: After so many parts, a merge writes a whole version.
-    MAX_PARTS = 32
+    BATCH = "batch"
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (),
-                 combine: dict[str, str] | None = None, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.combine = combine
-        self.partition_by = list(partition_by)
+        self.path = path
+        self.schema = spark.createDataFrame([], schema).schema
 
-    def _committed(self, before: int | None = None) -> list[Row]:
-        """The newest whole version and the parts after it: one row per version."""
+    def write(self, rows: DataFrame, batch: int) -> None:
+        (rows.select(*self.schema.names, F.lit(batch).cast("long").alias(self.BATCH))
+         .write.partitionBy(self.BATCH).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        """All rows with their batch number; none if nothing was written yet."""
+        schema = T.StructType([*self.schema.fields, T.StructField(self.BATCH, T.LongType())])
         try:
-            commits = self.spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.root}/{self.COMMITS}")
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return self.spark.createDataFrame([], schema)
             raise
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        newest = commits.where("whole").agg(F.max("version")).scalar()
-        # A version that was written again counts once.
-        return (commits.where(newest.isNull() | (F.col("version") >= newest))
-                .groupBy("version").agg(F.max(F.struct("whole", "folder")).alias("last"))
-                .select("version", "last.folder").orderBy("version").collect())
-
-    def _commit(self, version: int, whole: bool, folder: str) -> None:
-        """Make a folder part of the table.  Until then no reader sees it."""
-        (self.spark.createDataFrame([(version, whole, folder)], self.COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.root}/{self.COMMITS}"))
-
-    def _write(self, rows: DataFrame, version: int | None, whole: bool) -> None:
-        version = self._next(version)
-        folder = f"v{version:012d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
-        self._commit(version, whole, folder)
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        """One row per key; null keys form a group of their own."""
-        if self.combine is None:
-            return rows
-        funcs = {"sum": F.sum, "min": F.min, "max": F.max}
-        return rows.groupBy(*self.keys).agg(*[funcs[how](c).alias(c) for c, how in self.combine.items()])
-
-    def version(self) -> int | None:
-        committed = self._committed()
-        return committed[-1].version if committed else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those before a version; None if there are none yet."""
-        folders = [f"{self.root}/{c.folder}" for c in self._committed(before)]
-        return self._combined(self.spark.read.parquet(*folders)) if folders else None
-
-    def read_required(self) -> DataFrame:
-        table = self.read()
-        if table is None:
-            raise MissingInputError(f"keyed table {self.root} has no rows yet")
-        return table
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, version, True)
-
-    def upsert(self, updates: DataFrame, version: int | None = None) -> None:
-        """Insert new keys and replace the rows of existing keys."""
-        base = self.read(before=version)
-        if base is not None:
-            kept = base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-            updates = kept.unionByName(updates.select(*base.columns))
-        self.replace(updates, version)
-
-    def add(self, rows: DataFrame, version: int) -> None:
-        """Add rows, which ``combine`` merges with those of equal keys.
-
-        The work follows the new rows; only every ``MAX_PARTS`` versions all rows are written again.
-        Without ``combine`` rows just pile up and are never written again.
-        """
-        full = self.combine is not None and len(self._committed(version)) >= self.MAX_PARTS
-        if full:
-            rows = self._combined(self.read(before=version).unionByName(rows))
-        self._write(rows, version, full)
-
-    def _next(self, version: int | None) -> int:
-        if version is not None:
-            return version
-        current = self.version()
-        return 0 if current is None else current + 1
+
+    def last_batch(self) -> int:
+        """The highest batch number, or -1."""
+        newest = self.read().agg(F.max(self.BATCH)).first()[0]
+        return -1 if newest is None else newest
+
+    def newest(self, keys: Sequence[str] = ()) -> DataFrame:
+        """The newest row of each key; without keys, the rows of the newest batch."""
+        rows = self.read()
+        if not keys:
+            return rows.where(F.col(self.BATCH) == self.last_batch()).select(*self.schema.names)
+        row = F.max_by(F.struct(*self.schema.names), self.BATCH).alias("row")
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row).select("row.*")

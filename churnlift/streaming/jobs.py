@@ -3,19 +3,16 @@
 Logs are read as file streams in arrival (stored) order.  Each micro-batch is
 reduced to the same additive partials the batch jobs use (sessions per member
 and day, visit and flag counts per member and day, claim rows and dates per
-member and code) and added to a keyed table with ``foreachBatch``.  Batch ``b``
-is version ``b`` of that table, so a batch replayed after a failure takes the place of
-its first attempt and no row is lost or counted twice; the stream's own checkpoint tracks which files were
-read.  Late rows need no watermark: a partial for an old day simply grows.
+member and code) and written with ``foreachBatch`` to the partition of its batch.  A batch
+replayed after a failure overwrites that partition, so no row is lost or counted twice; the stream's own
+checkpoint tracks which files were read.  Late rows need no watermark: a partial for an old day simply counts too.
 
 Derived features depend on each log's window (its first and last day), which
-moves as rows arrive, so they are rebuilt from the partials after each batch
-rather than patched per member.
+moves as rows arrive.  They are built from the partials once a run, when all waiting files are read.
 """
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +24,16 @@ from churnlift.operators import features as fe
 from churnlift.operators import quality as qa
 from churnlift.operators import targeting as tg
 from churnlift.session import ensure_checkpoint_dir, work_dir
-from churnlift.sources.outputs import KeyedTable
+from churnlift.sources.outputs import BatchTable
 from churnlift.sources.tables import (APP_SCHEMA, CLAIMS_SCHEMA, WEB_SCHEMA, bind_columns,
                                       read_table, struct_of)
 
-APP_COMBINE = {"sessions": "sum"}
-WEB_COMBINE = {"rows": "sum", "health": "sum", "own": "sum", "diabetes": "sum",
-               "hypertension": "sum", "nutrition": "sum"}
-CLAIMS_COMBINE = {"rows": "sum", "first_date": "min", "last_date": "max"}
-
-_rebuild_lock = threading.Lock()
+#: Partials: columns of the key, and how the others of equal keys add up.
+APP_PARTIALS = "member_id long, day date, sessions long"
+WEB_PARTIALS = ("member_id long, day date, rows long, health long, own long, diabetes long, hypertension long, "
+                "nutrition long")
+CLAIMS_PARTIALS = "member_id long, icd_code string, rows long, first_date timestamp_ntz, last_date timestamp_ntz"
+COMBINE = {"first_date": F.min, "last_date": F.max}
 
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, columns: dict,
@@ -64,64 +61,49 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _combined(table: BatchTable) -> DataFrame:
+    """One row per key (the first two columns) over all batches; null keys form a group of their own."""
+    keys, values = table.schema.names[:2], table.schema.names[2:]
+    return table.read().groupBy(*keys).agg(*[COMBINE.get(c, F.sum)(c).alias(c) for c in values])
 
 
 class PartialTables:
-    """The keyed partial tables of one population, under one state folder."""
+    """The partial tables of one population, under one state folder."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS):
-        self.spark = spark
-        self.root = root
         self.settings = settings
-        self.app = KeyedTable(spark, f"{root}/app_daily", ["member_id", "day"], APP_COMBINE)
-        self.web = KeyedTable(spark, f"{root}/web_daily", ["member_id", "day"], WEB_COMBINE)
-        self.claims = KeyedTable(spark, f"{root}/claims_codes", ["member_id", "icd_code"], CLAIMS_COMBINE)
+        self.app = BatchTable(spark, f"{root}/app_daily", APP_PARTIALS)
+        self.web = BatchTable(spark, f"{root}/web_daily", WEB_PARTIALS)
+        self.claims = BatchTable(spark, f"{root}/claims_codes", CLAIMS_PARTIALS)
+
+    def batches(self) -> int:
+        """How many batches the tables hold; it numbers what is derived from them."""
+        return sum(t.last_batch() + 1 for t in (self.app, self.web, self.claims))
 
-    # merging one micro-batch ---------------------------------------------------
+    # one micro-batch -------------------------------------------------------------
     def merge_app(self, batch: DataFrame, batch_id: int) -> None:
-        self.app.add(fe.daily_sessions(batch), batch_id)
+        self.app.write(fe.daily_sessions(batch), batch_id)
 
     def merge_web(self, batch: DataFrame, batch_id: int) -> None:
-        self.web.add(fe.web_partials(batch, self.settings), batch_id)
+        self.web.write(fe.web_partials(batch, self.settings), batch_id)
 
     def merge_claims(self, batch: DataFrame, batch_id: int) -> None:
-        self.claims.add(fe.claims_partials(batch), batch_id)
+        self.claims.write(fe.claims_partials(batch), batch_id)
 
     # features from the partials ------------------------------------------------
     def _app_partials(self) -> DataFrame:
-        schema = T.StructType([T.StructField("member_id", T.LongType()),
-                               T.StructField("day", T.DateType()),
-                               T.StructField("sessions", T.LongType())])
-        return self.app.read() or _empty(self.spark, schema)
-
-    def _web_partials(self) -> DataFrame:
-        fields = [T.StructField("member_id", T.LongType()), T.StructField("day", T.DateType())]
-        fields += [T.StructField(c, T.LongType()) for c in WEB_COMBINE]
-        return self.web.read() or _empty(self.spark, T.StructType(fields))
-
-    def _claims_partials(self) -> DataFrame:
-        schema = T.StructType([T.StructField("member_id", T.LongType()),
-                               T.StructField("icd_code", T.StringType()),
-                               T.StructField("rows", T.LongType()),
-                               T.StructField("first_date", T.TimestampNTZType()),
-                               T.StructField("last_date", T.TimestampNTZType())])
-        return self.claims.read() or _empty(self.spark, schema)
+        return _combined(self.app)
 
     def app_features(self) -> DataFrame:
         daily = self._app_partials()
-        window = daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")) \
-            .select("first_day", "last_day",
-                    (F.datediff("last_day", "first_day") + 1).cast("int").alias("span_days"))
-        return fe.app_features_from_daily(daily, window)
+        return fe.app_features_from_daily(daily, fe.web_window_from_partials(daily))
 
     def web_features(self) -> DataFrame:
-        partials = self._web_partials()
+        partials = _combined(self.web)
         return fe.web_features_from_partials(partials, fe.web_window_from_partials(partials))
 
     def claims_features(self) -> DataFrame:
-        return fe.claims_features_from_partials(self._claims_partials(), self.settings)
+        return fe.claims_features_from_partials(_combined(self.claims), self.settings)
 
     def feature_matrix(self, members: DataFrame) -> DataFrame:
         return fe.assemble_features(qa.assert_unique_members(members), self.app_features(),
@@ -138,7 +120,7 @@ def _state_root(spark: SparkSession, job: str, state_dir: str | None) -> str:
 
 def stream_daily_sessions(spark: SparkSession, folder: str, state_dir: str | None = None
                           ) -> DataFrame:
-    """Daily sessions per member kept in a keyed table as the app log streams in."""
+    """Daily sessions per member kept in a table as the app log streams in."""
     root = _state_root(spark, "daily_sessions", state_dir)
     tables = PartialTables(spark, root)
     _run(read_log_stream(spark, folder, "app_usage", APP_SCHEMA), tables.merge_app,
@@ -147,20 +129,20 @@ def stream_daily_sessions(spark: SparkSession, folder: str, state_dir: str | Non
                                          F.col("sessions").cast("bigint").alias("sessions"))
 
 
+def _stored(spark: SparkSession, path: str, rows: DataFrame, batches: int) -> BatchTable:
+    """Write derived rows as the batch that so many read batches gave; a run without new files changes nothing."""
+    table = BatchTable(spark, path, rows.schema)
+    table.write(rows, batches)
+    return table
+
+
 def stream_app_features(spark: SparkSession, folder: str, state_dir: str | None = None
                         ) -> DataFrame:
     """Per-member app features kept current as the app log streams in."""
     root = _state_root(spark, "app_features", state_dir)
     tables = PartialTables(spark, root)
-    current = KeyedTable(spark, f"{root}/app_features", ["member_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_app(batch, batch_id)
-        current.replace(tables.app_features(), batch_id)
-
-    _run(read_log_stream(spark, folder, "app_usage", APP_SCHEMA), handle,
-         f"{root}/_checkpoint_app")
-    return current.read() or tables.app_features()
+    _run(read_log_stream(spark, folder, "app_usage", APP_SCHEMA), tables.merge_app, f"{root}/_checkpoint_app")
+    return _stored(spark, f"{root}/app_features", tables.app_features(), tables.batches()).newest()
 
 
 def stream_web_features(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -168,15 +150,8 @@ def stream_web_features(spark: SparkSession, folder: str, state_dir: str | None
     """Per-member web features kept current as the web log streams in."""
     root = _state_root(spark, "web_features", state_dir)
     tables = PartialTables(spark, root)
-    current = KeyedTable(spark, f"{root}/web_features", ["member_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_web(batch, batch_id)
-        current.replace(tables.web_features(), batch_id)
-
-    _run(read_log_stream(spark, folder, "web_visits", WEB_SCHEMA), handle,
-         f"{root}/_checkpoint_web")
-    return current.read() or tables.web_features()
+    _run(read_log_stream(spark, folder, "web_visits", WEB_SCHEMA), tables.merge_web, f"{root}/_checkpoint_web")
+    return _stored(spark, f"{root}/web_features", tables.web_features(), tables.batches()).newest()
 
 
 def stream_claims_features(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -184,15 +159,8 @@ def stream_claims_features(spark: SparkSession, folder: str, state_dir: str | No
     """Per-member claims features kept current as claim lines stream in, in filing order."""
     root = _state_root(spark, "claims_features", state_dir)
     tables = PartialTables(spark, root)
-    current = KeyedTable(spark, f"{root}/claims_features", ["member_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_claims(batch, batch_id)
-        current.replace(tables.claims_features(), batch_id)
-
-    _run(read_log_stream(spark, folder, "claims", CLAIMS_SCHEMA), handle,
-         f"{root}/_checkpoint_claims")
-    return current.read() or tables.claims_features()
+    _run(read_log_stream(spark, folder, "claims", CLAIMS_SCHEMA), tables.merge_claims, f"{root}/_checkpoint_claims")
+    return _stored(spark, f"{root}/claims_features", tables.claims_features(), tables.batches()).newest()
 
 
 def stream_enrich_web_visits(spark: SparkSession, folder: str, state_dir: str | None = None
@@ -231,71 +199,61 @@ def stream_input_validation(spark: SparkSession, folder: str, state_dir: str | N
     ensure_checkpoint_dir(spark)
     members = read_table(spark, folder, "test_members")
     # The member keys are fixed for the run: compute them once, not per batch.
-    known = members.select("member_id").where(F.col("member_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True)).checkpoint(eager=True)
+    known = members.select("member_id").where(F.col("member_id").isNotNull()).distinct().checkpoint(eager=True)
     counts = []
     for name, columns, has_time in SCORING_LOGS:
-        quarantine = KeyedTable(spark, f"{root}/quarantine/{name}")
-        clean = KeyedTable(spark, f"{root}/clean/{name}")
+        schema = struct_of(columns)
+        quarantine = BatchTable(spark, f"{root}/quarantine/{name}", T.StructType([*schema, T.StructField("reason", T.StringType())]))
+        clean = BatchTable(spark, f"{root}/clean/{name}", schema)
 
         def handle(batch: DataFrame, batch_id: int, has_time=has_time, quarantine=quarantine, clean=clean) -> None:
             reason = qa.log_reasons(batch, has_time)
-            tagged = batch.join(known, "member_id", "left").select(
-                *batch.columns,
-                F.coalesce(reason, F.when(F.col("_known").isNull(), F.lit("unknown_member")))
-                .alias("reason"))
+            # Keys are looked up once each, so a member with very many rows is one row in the search.
+            unknown = (batch.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+                       .join(known, "member_id", "left_anti").withColumn("_unknown", F.lit(True)))
+            tagged = batch.join(unknown, "member_id", "left").select(
+                *batch.columns, F.coalesce(reason, F.when(F.col("_unknown"), F.lit("unknown_member"))).alias("reason"))
             tagged = tagged.persist()
-            quarantine.add(tagged.where(F.col("reason").isNotNull()), batch_id)
-            clean.add(tagged.where(F.col("reason").isNull()).drop("reason"), batch_id)
+            quarantine.write(tagged.where(F.col("reason").isNotNull()), batch_id)
+            clean.write(tagged.where(F.col("reason").isNull()), batch_id)
             tagged.unpersist()
 
         _run(read_log_stream(spark, folder, name, columns), handle, f"{root}/_checkpoint_{name}")
-        held = quarantine.read() or _empty(spark, T.StructType([T.StructField("reason", T.StringType())]))
-        counts.append(held.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(quarantine.read().groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table"), "reason", "rows"))
     return qa.union_all(counts)
 
 
-def _stream_scoring_partials(spark: SparkSession, folder: str, root: str,
-                             after_batch: Callable[[], None]) -> PartialTables:
+def _stream_scoring_partials(spark: SparkSession, folder: str, root: str) -> PartialTables:
+    """Read all waiting files of the three scoring logs into partial tables."""
     tables = PartialTables(spark, root)
     merges = {"test_app_usage": tables.merge_app, "test_claims": tables.merge_claims,
               "test_web_visits": tables.merge_web}
     for name, columns, _ in SCORING_LOGS:
-        def handle(batch: DataFrame, batch_id: int, merge=merges[name]) -> None:
-            merge(batch, batch_id)
-            with _rebuild_lock:
-                after_batch()
-
-        _run(read_log_stream(spark, folder, name, columns), handle, f"{root}/_checkpoint_{name}")
+        _run(read_log_stream(spark, folder, name, columns), merges[name], f"{root}/_checkpoint_{name}")
     return tables
 
 
 def stream_feature_upsert(spark: SparkSession, folder: str, state_dir: str | None = None
                           ) -> DataFrame:
-    """Keep a keyed feature table of the scoring population current as its logs stream in."""
+    """Keep a feature table of the scoring population current as its logs stream in.
+
+    The newest row of each member counts.
+    """
     root = _state_root(spark, "feature_upsert", state_dir)
     members = read_table(spark, folder, "test_members")
-    features = KeyedTable(spark, f"{root}/features", ["member_id"])
-    holder: dict[str, PartialTables] = {}
-
-    def rebuild() -> None:
-        matrix = holder["tables"].feature_matrix(members)
-        features.upsert(matrix.select("member_id", *FEATURE_COLUMNS))
-
-    holder["tables"] = PartialTables(spark, root)
-    _stream_scoring_partials(spark, folder, root, rebuild)
-    if features.read() is None:
-        rebuild()
-    return features.read_required().select("member_id", *FEATURE_COLUMNS)
+    tables = _stream_scoring_partials(spark, folder, root)
+    matrix = tables.feature_matrix(members).select("member_id", *FEATURE_COLUMNS)
+    return (_stored(spark, f"{root}/features", matrix, tables.batches()).newest(["member_id"])
+            .join(members.select("member_id"), "member_id", "left_semi"))
 
 
 def stream_score_outreach(spark: SparkSession, folder: str, state_dir: str | None = None,
                           model_path: str | None = None) -> DataFrame:
     """Keep the outreach list current with a saved model as the scoring logs stream in.
 
-    After each batch the list is rebuilt (windows, tenure normalisation and the
-    knee all depend on every row) and replaces the previous list.
+    The list is built anew (windows, tenure normalisation and the knee all depend on every row) and
+    takes the place of the previous one.
     """
     from churnlift.plans import model_jobs as mj
     from churnlift.plans import scoring_jobs as sj
@@ -306,29 +264,19 @@ def stream_score_outreach(spark: SparkSession, folder: str, state_dir: str | Non
     model = mj.load_saved_model(spark, model_path)
     members = read_table(spark, folder, "test_members")
     largest = tg.max_tenure(fe.member_features(members))
-    listing = KeyedTable(spark, f"{root}/outreach_list", ["member_id"])
-    holder: dict[str, PartialTables] = {}
-
-    def rebuild() -> None:
-        matrix = holder["tables"].feature_matrix(members)
-        effects = model.effects(matrix, carry=tg.CONTEXT_COLUMNS)
-        weighted = tg.weighted_uplift(tg.priority_score(effects, largest), digits=None)
-        selected = sj.outreach_selection(tg.rank_members(weighted))
-        listing.replace(selected)
-
-    holder["tables"] = PartialTables(spark, root)
-    _stream_scoring_partials(spark, folder, root, rebuild)
-    if listing.read() is None:
-        rebuild()
-    return listing.read_required().select(*tg.RANKED_COLUMNS)
+    tables = _stream_scoring_partials(spark, folder, root)
+    effects = model.effects(tables.feature_matrix(members), carry=tg.CONTEXT_COLUMNS)
+    weighted = tg.weighted_uplift(tg.priority_score(effects, largest), digits=None)
+    selected = sj.outreach_selection(tg.rank_members(weighted)).select(*tg.RANKED_COLUMNS)
+    return _stored(spark, f"{root}/outreach_list", selected, tables.batches()).newest()
 
 
 def stream_model_cate(spark: SparkSession, folder: str, state_dir: str | None = None,
                       model_path: str | None = None) -> DataFrame:
-    """Keep a keyed table of trained-model effects current as the scoring logs stream in.
+    """Keep a table of trained-model effects current as the scoring logs stream in.
 
-    A batch can move the window of a log and with it the features of every member,
-    so all effects are computed again and merged by member.
+    New rows can move the window of a log and with it the features of every member,
+    so all effects are computed again; the newest row of each member counts.
     """
     from churnlift.plans import model_jobs as mj
 
@@ -337,13 +285,7 @@ def stream_model_cate(spark: SparkSession, folder: str, state_dir: str | None =
         model_path = mj.trained_model_path(spark, folder)
     model = mj.load_saved_model(spark, model_path)
     members = read_table(spark, folder, "test_members")
-    scores = KeyedTable(spark, f"{root}/scores", ["member_id"])
-    tables = PartialTables(spark, root)
-
-    def rebuild() -> None:
-        scores.upsert(model.effects(tables.feature_matrix(members)))
-
-    _stream_scoring_partials(spark, folder, root, rebuild)
-    if scores.read() is None:
-        rebuild()
-    return scores.read_required().join(members.select("member_id"), "member_id", "left_semi")
+    tables = _stream_scoring_partials(spark, folder, root)
+    effects = model.effects(tables.feature_matrix(members))
+    return (_stored(spark, f"{root}/scores", effects, tables.batches()).newest(["member_id"])
+            .join(members.select("member_id"), "member_id", "left_semi"))

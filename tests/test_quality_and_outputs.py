@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlift.operators import quality as qa
 from churnlift.plans import feature_jobs as fj
 from churnlift.plans import feature_jobs_sql as fq
-from churnlift.sources.outputs import KeyedTable, read_ranked_csv, write_ranked_csv
+from churnlift.sources.outputs import BatchTable, read_ranked_csv, write_ranked_csv
 from churnlift.sources.tables import MissingInputError, read_table
 from conftest import compare_with_sql, duck, scale_dir
 
@@ -86,24 +86,14 @@ def test_csv_has_one_header_and_rank_order(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_keyed_table_upsert_is_idempotent(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["k"])
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), version=0)
-    update = spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string")
-    table.upsert(update, version=1)
-    table.upsert(update, version=1)
-    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c"), (3, "d")]
-
-
-def test_accumulate_replay_does_not_double_count(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="acc-") + "/t", ["k"], {"n": "sum"})
-    first = spark.createDataFrame([(1, 2), (None, 1)], "k long, n long")
-    second = spark.createDataFrame([(1, 3), (2, 1)], "k long, n long")
-    table.add(first, version=0)
-    table.add(second, version=1)
-    table.add(second, version=1)
-    assert sorted(map(tuple, table.read().collect()), key=str) == \
-        sorted([(1, 5), (2, 1), (None, 1)], key=str)
+def test_newest_rows_replace_older_ones(spark):
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", "k long, v string")
+    table.write(spark.createDataFrame([(1, "a"), (2, "b"), (None, "x")], "k long, v string"), 0)
+    update = spark.createDataFrame([(2, "c"), (3, None)], "k long, v string")
+    for batch in (1, 1, 2):
+        table.write(update, batch)
+        found = {tuple(r) for r in table.newest(["k"]).collect()}
+        assert found == {(1, "a"), (2, "c"), (3, None), (None, "x")}
 
 
 def test_csv_inputs_bind_by_name_like_parquet(spark, sf_dir):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlift.config import DEFAULT_MODEL_PARAMS, DEFAULT_SETTINGS
 from churnlift.operators.model import INPUT_NAMES_FILE, SLearner, fingerprint
 from churnlift.plans import feature_jobs as fj
-from churnlift.sources.outputs import KeyedTable
+from churnlift.sources.outputs import BatchTable
 from churnlift.sources.tables import MissingInputError
 from churnlift.streaming import jobs as st
 
@@ -58,26 +58,16 @@ def test_a_missing_log_is_an_error(spark):
         st.read_log_stream(spark, tempfile.mkdtemp(), "app_usage", st.APP_SCHEMA)
 
 
-def test_a_merge_stopped_before_its_commit_is_done_again(spark, monkeypatch):
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["k"], {"n": "sum"})
+def test_a_batch_written_again_counts_once(spark):
+    table = BatchTable(spark, tempfile.mkdtemp() + "/t", "k int, n long")
     rows = lambda *r: spark.createDataFrame(r, "k int, n long")
-    table.add(rows((1, 1), (2, 1)), 0)
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as broken:
-        broken.setattr(table, "_commit", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.add(rows((1, 5)), 1)
-    for _ in range(2):  # again after the stop, and once more as a replay
-        table.add(rows((1, 5)), 1)
-        assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 1)]
-    monkeypatch.setattr(table, "MAX_PARTS", 2)
-    for version in (2, 2, 3):  # 2 is written as a whole version, twice
-        table.add(rows((2, 1)), version)
-    assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 3)]
-    assert len(table._committed()) == 2
+    assert table.last_batch() == -1 and table.read().count() == 0
+    table.write(rows((1, 1), (2, 1)), 0)
+    for _ in range(2):  # again after a stop, or as a replay
+        table.write(rows((1, 5)), 1)
+        assert sorted(r[:2] for r in table.read().collect()) == [(1, 1), (1, 5), (2, 1)]
+    assert sorted(map(tuple, table.newest(["k"]).collect())) == [(1, 5), (2, 1)]
+    assert list(map(tuple, table.newest().collect())) == [(1, 5)]
 
 
 def test_tenure_does_not_depend_on_the_machines_time_zone():
