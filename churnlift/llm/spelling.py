@@ -9,6 +9,7 @@ with the edges of a level gives the states of the next.  States that end at a wo
 
 from __future__ import annotations
 
+import itertools
 import os.path
 from collections import Counter
 from collections.abc import Iterator
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlift.llm.tables import SLICE
-from churnlift.session import ensure_checkpoint_dir
+from churnlift.session import ensure_checkpoint_dir, work_dir
 
 #: Words have at least so many characters and occurrences.
 SHORTEST, LEAST = 5, 3
 #: A form is at least so many times as frequent as the word.
 TIMES = 2
 #: A level of up to so many edges goes to every task; larger ones are joined by a shuffle.
-MOST_BROADCAST = 200_000
+MOST_BROADCAST = 500_000
 #: Different words held by a task before it hands on their counts.
 HELD = 300_000
 
@@ -86,10 +87,16 @@ def near_words(words: DataFrame) -> DataFrame:
     only, where nodes have few edges.  Of two words the shorter one, or the one with the smaller character, finds the other.
     """
     spark = words.sparkSession
-    ensure_checkpoint_dir(spark)
-    states = (words.select(F.explode(F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))).alias("term"))
-              .select(F.concat("term", F.lit(END)).alias("term"), F.lit("").alias("node"), F.lit(0).alias("read"), F.lit(0).alias("edits"))
-              .checkpoint(eager=True))
+    folder, written = work_dir(spark, "spelling", unique=True), itertools.count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(written)}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    both = F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))
+    states = stored(words.select(F.explode(both).alias("term")).select(
+        F.concat("term", F.lit(END)).alias("term"), F.lit("").alias("node"), F.lit(0).alias("read"), F.lit(0).alias("edits")))
     edited = spark.createDataFrame([], states.schema)
     size = F.length("term") - 2
     exact = F.when(F.startswith("term", F.lit(FORWARDS)), F.floor(size / 2)).otherwise(F.ceil(size / 2)) + 1
@@ -98,7 +105,7 @@ def near_words(words: DataFrame) -> DataFrame:
     useful = ~whole | ((F.col("edits") == 1) & (F.col("read") == F.length("term")))
     while True:
         unedited = states.filter("edits = 0")
-        edges = _edges(unedited).checkpoint(eager=True)
+        edges = stored(_edges(unedited))
         many = edges.count()
         if not many:
             break
@@ -118,12 +125,12 @@ def near_words(words: DataFrame) -> DataFrame:
                       F.when(replaced, F.col("read") + long), F.when(lacking, F.col("read") + long - 1)))).alias("read"),
                       F.lit(1).alias("edits"))
                   .filter(useful))
-        states = agreed.checkpoint(eager=True)
+        states = stored(agreed)
     plain = lambda c: F.substr(c, F.lit(2), F.length(c) - 2)
     ends = (states.unionByName(edited).filter(whole & (F.left("term", F.lit(1)) == F.left("node", F.lit(1))))
             .select(F.startswith("term", F.lit(FORWARDS)).alias("forwards"), plain("term").alias("word"), plain("node").alias("near")))
-    found = (ends.select(*[F.when(F.col("forwards"), F.col(c)).otherwise(F.reverse(c)).alias(c) for c in ("word", "near")])
-             .distinct().checkpoint(eager=True))
+    turned = [F.when(F.col("forwards"), F.col(c)).otherwise(F.reverse(c)).alias(c) for c in ("word", "near")]
+    found = stored(ends.select(*turned).distinct())
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
@@ -134,6 +141,7 @@ def spelling_groups(words: DataFrame) -> DataFrame:
     equals the first) if it is at least twice as frequent, else null; ``root`` is where following
     the forms ends, the word itself if it has none.
     """
+    ensure_checkpoint_dir(words.sparkSession)
     words = words.select("word", F.col("n").cast("long").alias("n")).checkpoint(eager=True)
     near = near_words(words).join(words.withColumnsRenamed({"word": "near", "n": "near_n"}), "near")
     # Of equal frequencies the smallest word: the least pair of negated frequency and word.
