@@ -4,6 +4,8 @@ Every rule looks at one measure of the text and votes that the document is fit
 to train on (1) or is not (-1), or abstains (0).  Expectation-maximisation over
 the votes of all documents estimates, without labels, how far each
 rule's votes can be trusted; the posterior probability of a fit document then weighs the votes.
+A single vote against never outweighs the votes of all other rules for a document, and a rule that
+abstains says nothing.
 
 Everything that touches documents is a Spark expression.  Only the counts of
 distinct vote patterns reach the driver: at most 3 to the number of rules.
@@ -24,6 +26,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+#: Different words are counted in stretches of so many words, since long texts repeat more of theirs.
+STRETCH = 500
+#: Scripts written without spaces, where the length of a run says nothing.
+UNSPACED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
 
 #: Name, measure (an expression over the measures below), highest value of a fit
 #: document, lowest value of an unfit one; between the two the rule abstains.
@@ -37,7 +43,7 @@ RULES = (
     ("repeated_words", "n_repeat_words / n_words", 0.02, 0.2),
     ("repeated_lines", "n_dup_lines / n_lines", 0.1, 0.4),
     ("vocabulary", "1 - n_distinct / n_words", 0.75, 0.9),
-    ("word_length", "word_chars / n_words", 10.0, 14.0),
+    ("word_length", "n_spaced / n_words", 10.0, 14.0),
 )
 
 
@@ -50,7 +56,8 @@ def text_measures(docs: DataFrame, prefix: str = "") -> DataFrame:
     """
     at = {k: f"`{prefix}{k}`" for k in (
         "words", "hashes", "windows", "sorted", "places", "lines", "n_words", "word_chars",
-        "n_symbols", "n_others", "n_marks", "n_capitals", "n_lines", "n_dup_lines", "n_distinct", "n_repeat_words")}
+        "n_symbols", "n_others", "n_marks", "n_capitals", "n_lines", "n_dup_lines", "n_distinct", "n_spaced",
+        "n_repeat_words")}
     name = lambda k: f"{prefix}{k}"
     size = at["n_words"]
 
@@ -59,9 +66,9 @@ def text_measures(docs: DataFrame, prefix: str = "") -> DataFrame:
         name("n_words"): F.size(F.expr(at["words"])).cast("long"),
         name("word_chars"): F.char_length(F.array_join(F.expr(at["words"]), "")).cast("long"),
         name("n_symbols"): F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[#*$%&|<>]")).cast("long"),
-        # Neither letters nor white space.
+        # Neither letters, with the vowel signs of many scripts, nor white space.
         name("n_others"): F.regexp_count(
-            F.coalesce("text", F.lit("")), F.lit(r"[^\p{L}\x20\x09-\x0D]")).cast("long"),
+            F.coalesce("text", F.lit("")), F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")).cast("long"),
         name("n_marks"): F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[!?]")).cast("long"),
         name("n_capitals"): F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[A-Z]")).cast("long"),
         name("lines"): F.expr(
@@ -71,7 +78,10 @@ def text_measures(docs: DataFrame, prefix: str = "") -> DataFrame:
     step = step.withColumns({
         name("n_lines"): F.size(F.expr(at["lines"])).cast("long"),
         name("n_dup_lines"): F.expr(f"cast(size({at['lines']}) - size(array_distinct({at['lines']})) as long)"),
-        name("n_distinct"): F.size(F.array_distinct(F.expr(at["hashes"]))).cast("long"),
+        name("n_distinct"): F.expr(
+            f"aggregate(sequence(0, cast({size} as int), {STRETCH}), 0L, (a, i) -> "
+            f"a + size(array_distinct(slice({at['hashes']}, i + 1, {STRETCH}))))"),
+        name("n_spaced"): F.expr(at["word_chars"]) - F.regexp_count(F.coalesce("text", F.lit("")), F.lit(UNSPACED)),
     }).drop(name("words"), name("lines"))
     # Hashes of 2, 4 and then 8 words, each from two of the step before.
     for reach in (1, 2, 4):
@@ -106,7 +116,7 @@ def votes(prefix: str = "") -> dict[str, Column]:
     made = {}
     for name, measure, fit, unfit in RULES:
         for part in ("n_symbols", "n_others", "n_marks", "n_capitals", "word_chars", "n_repeat_words", "n_dup_lines",
-                     "n_lines", "n_distinct", "n_words"):
+                     "n_lines", "n_distinct", "n_spaced", "n_words"):
             measure = measure.replace(part, f"`{prefix}{part}`")
         # try_divide: a text without words has no share of anything.
         left, _, right = measure.rpartition(" / ")
@@ -119,24 +129,20 @@ def votes(prefix: str = "") -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Share of fit documents, and per rule and vote how likely it is for fit and unfit ones."""
+    """Logarithm of the odds of a fit document before any vote, and what each rule's votes for and against add."""
 
     prior: float
-    likelihood: dict[str, dict[int, tuple[float, float]]]
+    weights: dict[str, dict[int, float]]
 
     def log_odds(self, vote: dict[str, int]) -> float:
-        return math.log(self.prior / (1 - self.prior)) + sum(self.weight(k, v) for k, v in vote.items())
-
-    def weight(self, rule: str, vote: int) -> float:
-        fit, unfit = self.likelihood[rule][vote]
-        return math.log(fit / unfit)
+        return self.prior + sum(self.weights[k][v] for k, v in vote.items() if v)
 
     def probability(self, vote: dict[str, Column]) -> Column:
         """Posterior probability that a document is fit, as a Spark expression."""
-        total = F.lit(math.log(self.prior / (1 - self.prior)))
+        total = F.lit(self.prior)
         for name, column in vote.items():
-            total = total + (F.when(column == 1, self.weight(name, 1)).when(column == -1, self.weight(name, -1))
-                             .otherwise(self.weight(name, 0)))
+            total = total + (F.when(column == 1, self.weights[name][1]).when(column == -1, self.weights[name][-1])
+                             .otherwise(0.0))
         return 1 / (1 + F.exp(-total))
 
 
@@ -144,9 +150,22 @@ class VoteModel:
 #: unfit documents.  A fit document is rarely voted against, while an unfit one
 #: passes most rules, since each looks for one kind of fault.
 START = {1: (0.9, 0.5), 0: (0.08, 0.2), -1: (0.02, 0.3)}
-#: A rule votes against so few fit documents at most.  Without this bound, a fault
-#: that few rules see could be learned as a habit of fit documents.
-MAX_FALSE_ALARMS = 0.02
+#: A vote against weighs at most this share of what all other rules and the prior say for a document.
+MOST_AGAINST = 0.9
+
+
+def weigh(prior: float, likelihood: dict[str, dict[int, tuple[float, float]]]) -> VoteModel:
+    """Weights from the share of fit documents and how likely each vote is for fit and unfit ones.
+
+    A vote for a document never counts against it, nor the other way round, and documents without
+    a vote against are fit.
+    """
+    before = max(math.log(prior / (1 - prior)), 0.1)
+    odds = {k: {v: math.log(votes[v][0] / votes[v][1]) for v in (1, -1)} for k, votes in likelihood.items()}
+    good = {k: max(o[1], 0.0) for k, o in odds.items()}
+    whole = before + sum(good.values())
+    return VoteModel(before, {
+        k: {1: good[k], -1: min(max(o[-1], -MOST_AGAINST * (whole - good[k])), 0.0)} for k, o in odds.items()})
 
 
 def fit_votes(patterns: list[tuple[dict[str, int], int]], rounds: int = 100) -> VoteModel:
@@ -156,7 +175,7 @@ def fit_votes(patterns: list[tuple[dict[str, int], int]], rounds: int = 100) ->
     leave the model near them.
     """
     names = [r[0] for r in RULES]
-    model = VoteModel(0.8, {k: START for k in names})
+    model = weigh(0.8, {k: START for k in names})
     total = sum(n for _, n in patterns)
     for _ in range(rounds if total else 0):
         seen = {k: {v: [10 * p for p in START[v]] for v in START} for k in names}
@@ -167,9 +186,8 @@ def fit_votes(patterns: list[tuple[dict[str, int], int]], rounds: int = 100) ->
                 classes[i] += weight
                 for k, v in vote.items():
                     seen[k][v][i] += weight
-        model = VoteModel(classes[0] / sum(classes), {
-            k: {v: (min(seen[k][v][0] / classes[0], MAX_FALSE_ALARMS if v < 0 else 1),
-                    seen[k][v][1] / classes[1]) for v in START} for k in names})
+        model = weigh(classes[0] / sum(classes), {
+            k: {v: (seen[k][v][0] / classes[0], seen[k][v][1] / classes[1]) for v in START} for k in names})
     return model
 
 
