@@ -10,6 +10,9 @@ ordinary words and numbers and plain text do.
 Long runs without a label may be credentials themselves, in some sources most of them.
 So those that look like labelled credentials and unlike plain text are no examples of
 ordinary runs.  Plain text is learned from runs too short for a credential.
+
+In source code, names often stand where a pattern expects a credential (``token = self.get_token``).
+So labelled values that plain text explains better than random characters teach no format.
 """
 
 from __future__ import annotations
@@ -36,10 +39,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE, MIN_HEX = 8, 32
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 DIGIT = re.compile("[0-9]")
+KEY_PART, REST_OF_KEY = re.compile("[A-Za-z0-9_]"), re.compile("[A-Za-z0-9_]*")
 SHORT_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{2,7}(?![A-Za-z0-9+/_.=-])")
 
 #: Documents that ordinary runs are taken from, examples per kind, and characters used of each.
 SAMPLE_DOCUMENTS, EXAMPLES, EXAMPLE_CHARS = 20_000, 500, 64
+#: Hashes are taken modulo this number, so that a bounded sample of very many documents is not empty.
+SHARES = 10 ** 15
 #: Natural logarithm of how much likelier a secret must be as a credential than as an ordinary run.
 MARGIN = 6.0
 #: How far below the worst labelled credential, per character, an unlabelled one may fit its format.
@@ -170,6 +176,11 @@ class PlainText:
     def log_likelihood(self, text: str) -> float:
         return sum(map(self.table.__getitem__, zip(" " + text, text)))
 
+    def explains(self, text: str) -> bool:
+        """Whether the run is likelier as plain text than as random characters of the groups it has."""
+        letters = sum(len(g) for g in GROUPS if not set(g).isdisjoint(text))
+        return self.log_likelihood(text) > -len(text) * math.log(letters)
+
 
 @dataclass(frozen=True)
 class Formats:
@@ -217,6 +228,7 @@ def infer_formats(examples: list[tuple[str, str]]) -> Formats:
         values[kind].append(value)
     plain = PlainText(values.pop("short", []))
     unlabelled = [values.pop(kind, []) for kind in ("word", "ordinary")]
+    values = {k: [v for v in found if not plain.explains(v)] for k, found in values.items()}
     made = {k: FormatAutomaton(sorted(v)) for k, v in sorted(values.items()) if len(v) >= 5}
     least = {k: least_fit(sorted(values[k])) for k in made}
 
@@ -271,7 +283,7 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
     """
     texts, total = docs.select("text"), docs.count()
     chosen = texts if total <= limit else texts.filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * limit / total))
+        F.pmod(F.xxhash64("text"), F.lit(SHARES)) < SHARES * limit // total)
 
     def label():
         def runs(text):
@@ -303,25 +315,32 @@ def labelled_runs(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> list[tuple[
         examples.unpersist()
 
 
+def mask_text(text: str, formats: Formats) -> str:
+    """The text with every secret value replaced by ``[secret]``.
+
+    Letters, digits and underscores that touch a value belong to it, since a pattern may
+    match the middle of a key only.
+    """
+    parts, at = [], 0
+    for start, end in sorted((value, end) for _, _, end, value in find_secrets(text, formats)):
+        if start >= at:
+            while start > at and KEY_PART.match(text, start - 1):
+                start -= 1
+            parts += [text[at:start], "[secret]"]
+        if end > at:
+            at = REST_OF_KEY.match(text, end).end()
+    return "".join([*parts, text[at:]])
+
+
 def mask_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
-    """``docs`` with every secret value in ``text`` replaced by ``[secret]``; all other columns stay.
+    """``docs`` with every secret value in ``text`` masked; all other columns stay.
 
     Overlapping secrets become one mark.  A null text stays null.
     """
     formats = infer_formats(labelled_runs(docs)) if formats is None else formats
 
     def build():
-        def mask(text):
-            if text is None:
-                return (None,)
-            parts, at = [], 0
-            spans = sorted((value, end) for _, _, end, value in find_secrets(text, formats))
-            for start, end in spans:
-                if start >= at:
-                    parts += [text[at:start], "[secret]"]
-                at = max(at, end)
-            return ("".join([*parts, text[at:]]),)
-        return mask
+        return lambda text: (None if text is None else mask_text(text, formats),)
 
     return map_text(docs, build, T.StructType([T.StructField("text", T.StringType())]), keep=docs.columns)
 
