@@ -34,8 +34,8 @@ from churnlift.llm.tables import map_text, read_documents
 WORD_END = "</w>"
 #: Stands for WORD_END inside the tables; no byte is written with it.
 END = "\n"
-#: Chunks of text and transitions remembered by one Python worker.
-CHUNKS_KEPT, ARCS_KEPT = 400_000, 2_000_000
+#: Chunks of text and transitions remembered by one Python worker.  Longer chunks hardly come again.
+CHUNKS_KEPT, ARCS_KEPT, LONGEST_KEPT = 400_000, 2_000_000, 64
 NEVER = 1 << 60
 
 ENCODED = T.StructType([
@@ -175,7 +175,7 @@ class Encoder:
         self.unusual = regex.compile("[^\x00-\x1b\x20-ɏ]").search
         self.letters = byte_letters()
         self.chunks: dict[str, tuple[bytes, str]] = {}
-        self.word = functools.lru_cache(CHUNKS_KEPT // 2)(self._word)
+        self.short_word = functools.lru_cache(CHUNKS_KEPT // 2)(self._word)
 
     def _word(self, word: str) -> list[int]:
         return self.automaton.encode(word.encode().decode("latin-1").translate(self.letters) + END)
@@ -184,11 +184,12 @@ class Encoder:
         """Ids and labels of a stretch without white space, remembered for the next time."""
         ids = []
         for word in self.find_words(chunk):
-            ids += self.word(word)
-        if len(self.chunks) >= CHUNKS_KEPT:
-            self.chunks.clear()
+            ids += self.short_word(word) if len(word) <= LONGEST_KEPT else self._word(word)
         made = array("I", ids).tobytes(), " ".join([self.label[i] for i in ids])
-        self.chunks[chunk] = made
+        if len(chunk) <= LONGEST_KEPT:
+            if len(self.chunks) >= CHUNKS_KEPT:
+                self.chunks.clear()
+            self.chunks[chunk] = made
         return made
 
     def pieces(self, text: str | None) -> list[tuple[bytes, str]]:

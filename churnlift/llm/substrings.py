@@ -9,7 +9,7 @@ of 35 words is compared, those across the borders of blocks included, because a
 belongs to one block only but reaches beyond it.  Runs of windows that are found again are the
 factors; the words they cover go.
 
-Windows are compared by hash, 64 bits for the block and 40 more for the window.
+Windows are compared by hash, 64 bits for the block and 48 more for the window.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from churnlift.session import ensure_checkpoint_dir
 
 WINDOW, ANCHOR = 35, 8
 #: Bytes of text hashed at once, and bytes kept of a window's hash.
-PIECE, KEPT = 1 << 21, 5
+PIECE, KEPT = 1 << 21, 6
 #: Documents looked at to find hashes that very many blocks share, and how many make one frequent.
 SAMPLE_DOCUMENTS, FREQUENT = 20_000, 40
+#: Hashes are taken modulo this number, so that the sample of very many documents is not empty.
+SHARES = 10 ** 15
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BLOCKS = "key long, text_key long, start int, size int, known boolean, hashes binary"
@@ -114,6 +116,11 @@ def _blocks_of(texts: list[bytes], keys: list[int], frequent: np.ndarray) -> pa.
                | (known[1:] != known[:-1]) | (later[1:] != later[:-1]))
     begins = np.flatnonzero(new)
     sizes = np.diff(np.append(begins, len(at)))
+    # The first copy of a text speaks for all others: their runs are the same.
+    copy = np.ones(len(keys), bool)
+    copy[np.unique(np.array(keys, "i8"), return_index=True)[1]] = False
+    first = ~copy[text[begins]]
+    begins, sizes = begins[first], sizes[first]
     packed = np.ascontiguousarray(hashes.astype("<u8").view("u1").reshape(-1, 8)[:, :KEPT]).tobytes()
     owners = np.array(keys, "i8")[text[begins]] if len(begins) else np.zeros(0, "i8")
     # Runs that only report to their own text go wherever that text's key sends them.
@@ -154,8 +161,7 @@ def frequent_hashes(texts: DataFrame) -> list[int]:
     They only decide how blocks are dealt out, never what is found.
     """
     total = texts.count()
-    share = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
-    sample = texts.filter(F.pmod(F.col("text_key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = texts.filter(F.pmod(F.col("text_key"), F.lit(SHARES)) < SHARES * min(SAMPLE_DOCUMENTS, total) // max(total, 1))
     blocks = reference_blocks(sample, []).filter(F.length("hashes") > 0)
     rows = blocks.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= FREQUENT).collect()
     return [r["key"] for r in rows]
