@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlift.config import DEFAULT_SETTINGS, FEATURE_COLUMNS, Settings
+from churnlift.functions.columns import calendar_day
 from churnlift.operators import features as fe
 from churnlift.operators.quality import assert_unique_members
 from churnlift.session import ensure_checkpoint_dir
@@ -102,3 +103,26 @@ def activity_drops(daily: DataFrame, first_day: Column, last_day: Column, least_
         (-F.round("gain", 9)).alias("order"), "drop_day", "gain", "daily_before", "daily_after")).alias("best"))
     return best.select("member_id", "best.drop_day", "best.gain", "best.daily_before", "best.daily_after") \
         .filter(F.col("gain") >= least_gain)
+
+
+def daily_spans(app_usage: DataFrame) -> DataFrame:
+    """First and last session per member and calendar day; rows without a member or time are ignored."""
+    time = F.col("timestamp")
+    return (app_usage.where(F.col("member_id").isNotNull() & time.isNotNull())
+            .groupBy("member_id", calendar_day(time).alias("day"))
+            .agg(F.min(time).alias("first_session"), F.max(time).alias("last_session")))
+
+
+def silence_alerts(spans: DataFrame, days: int = 7, late_hours: int = 72) -> DataFrame:
+    """Sessions that no other session of the member followed within ``days`` days (that instant included).
+
+    ``spans`` are the daily spans of the log.  A silence can only begin at a day's last session and end at the first
+    of another day.  Alerts count once the log is ``late_hours`` past them, since rows may come that late.
+    """
+    following = F.lead("first_session").over(Window.partitionBy("member_id").orderBy("day"))
+    alert_at = F.col("last_session") + F.make_dt_interval(F.lit(days))
+    settled = spans.agg((F.max("last_session") - F.make_dt_interval(hours=F.lit(late_hours))).alias("t")).scalar()
+    return (spans.select("member_id", F.col("last_session").alias("silent_since"), alert_at.alias("alert_at"),
+                         following.alias("following"))
+            .where((F.col("following").isNull() | (F.col("following") > F.col("alert_at"))) & (F.col("alert_at") <= settled))
+            .drop("following"))

@@ -35,3 +35,12 @@ gains AS (
   FROM grid WHERE n1 / b < n0 / a)
 SELECT member_id, drop_day, gain, daily_before, daily_after FROM gains
 QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY round(gain, 9) DESC, drop_day) = 1 AND gain >= 4"""
+
+SILENCE_ALERTS_SQL = """
+WITH sessions AS (SELECT DISTINCT member_id, "timestamp" AS t FROM test_app_usage
+                  WHERE member_id IS NOT NULL AND "timestamp" IS NOT NULL),
+     followed AS (SELECT member_id, t, lead(t) OVER (PARTITION BY member_id ORDER BY t) AS following FROM sessions)
+SELECT member_id, t AS silent_since, t + INTERVAL 7 DAY AS alert_at FROM followed
+WHERE (following IS NULL OR following > t + INTERVAL 7 DAY)
+  AND t + INTERVAL 7 DAY <= (SELECT max(t) FROM sessions) - INTERVAL 72 HOUR
+  AND member_id IN (SELECT member_id FROM test_members)"""

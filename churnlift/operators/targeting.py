@@ -189,3 +189,14 @@ def outreach_list(ranked: DataFrame, top_n: Column | int | None) -> DataFrame:
         kept = select_top_n(ranked, limit)
     return kept.select("rank", "member_id", F.col("cate").alias("treatment_effect"),
                        F.col("churn_prob_no_outreach").alias("churn_risk_baseline"))
+
+
+def hold_out(ranked: DataFrame, seed: int, every: int = 10) -> DataFrame:
+    """Add ``trial_group``: one member in each full run of ``every`` ranks is 'holdout', the others are 'contact'.
+
+    The place within a run is drawn by a hash of the seed and the run, so the same list always gives the same groups.
+    """
+    run = F.floor((F.col("rank") - 1) / every)
+    place = F.pmod(F.xxhash64(F.lit(seed), run), F.lit(every))
+    full = (run + 1) * every <= ranked.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return ranked.withColumn("trial_group", F.when(full & ((F.col("rank") - 1) % every == place), "holdout").otherwise("contact"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.config import DEFAULT_MODEL_PARAMS, DEFAULT_SETTINGS, ModelParams, Settings
+from churnlift.operators import explain as ex
 from churnlift.operators import features as fe
 from churnlift.operators import metrics as me
 from churnlift.operators import targeting as tg
@@ -299,6 +300,35 @@ def score_outreach_list(spark: SparkSession, folder: str, model_path: str | None
     return selected
 
 
+def outreach_trial_groups(spark: SparkSession, folder: str, model_path: str | None = None,
+                          output_csv: str | None = None) -> DataFrame:
+    """The outreach list with a random tenth held out, to measure the next campaign without bias.
+
+    Only members to be contacted are in the CSV.  Both groups are stored beside it, in a Parquet folder of the same name with
+    ``_groups`` at its end, for the later comparison.
+    """
+    selected = _scored_and_selected(spark, folder, model_path)[1]
+    csv = (output_csv or work_dir(spark, "outreach", unique=True)).rstrip("/")
+    tg.hold_out(selected, DEFAULT_MODEL_PARAMS.seed).write.parquet(f"{csv}_groups")
+    groups = spark.read.parquet(f"{csv}_groups")
+    write_ranked_csv(groups.where(F.col("trial_group") == "contact").select(*tg.RANKED_COLUMNS), csv)
+    return groups.select("member_id", "rank", "cate", "trial_group")
+
+
+def explain_outreach_list(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """What app use, tenure, claims and web reading add to the effect of each member on the outreach list."""
+    ensure_checkpoint_dir(spark)
+    model_path = model_path or trained_model_path(spark, folder)
+    model = load_saved_model(spark, model_path)
+    population = load_population(spark, folder, False)
+    matrix = fe.population_features(population).checkpoint(eager=True)
+    weighted = sj.weighted_population(population, model, matrix=matrix).checkpoint(eager=True)
+    selected = sj.outreach_selection(tg.rank_members(weighted)).select("member_id", "rank", "cate").checkpoint(eager=True)
+    typical = ex.lower_medians(matrix, [c for names in ex.GROUPS.values() for c in names])
+    listed = matrix.join(selected, "member_id", "left_semi")
+    return selected.join(ex.explain_effects(listed, typical, model.effects), "member_id")
+
+
 def train_churn_model(spark: SparkSession, folder: str,
                       params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Training job: per labelled member split, label, outreach, fitted and counterfactual scores."""

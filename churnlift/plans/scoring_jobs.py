@@ -30,18 +30,18 @@ def _population(spark: SparkSession, folder: str, labelled: bool) -> Population:
     return load_population(spark, folder, labelled)
 
 
-def population_effects(population: Population, scorer=None,
-                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Effects of every member of a population with the three context columns."""
+def population_effects(population: Population, scorer=None, settings: Settings = DEFAULT_SETTINGS,
+                       matrix: DataFrame | None = None) -> DataFrame:
+    """Effects of every member of a population with the three context columns; ``matrix`` if its features are there already."""
     scorer = scorer or RuleScorer()
-    matrix = fe.population_features(population, settings)
+    matrix = fe.population_features(population, settings) if matrix is None else matrix
     return scorer.effects(matrix, carry=tg.CONTEXT_COLUMNS)
 
 
-def weighted_population(population: Population, scorer=None,
-                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def weighted_population(population: Population, scorer=None, settings: Settings = DEFAULT_SETTINGS,
+                        matrix: DataFrame | None = None) -> DataFrame:
     """Effects, priority score and weighted uplift of every member."""
-    effects = population_effects(population, scorer, settings)
+    effects = population_effects(population, scorer, settings, matrix)
     # The largest tenure depends on the member table alone: read it there.
     largest = tg.max_tenure(fe.member_features(population.members, settings))
     # Rounding lets equal rule scores tie; scores of a trained model keep every digit.

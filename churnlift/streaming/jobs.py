@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from churnlift.config import DEFAULT_SETTINGS, FEATURE_COLUMNS, Settings
 from churnlift.operators import features as fe
+from churnlift.operators import history as hi
 from churnlift.operators import quality as qa
 from churnlift.operators import targeting as tg
 from churnlift.session import ensure_checkpoint_dir, work_dir
@@ -33,7 +34,8 @@ APP_PARTIALS = "member_id long, day date, sessions long"
 WEB_PARTIALS = ("member_id long, day date, rows long, health long, own long, diabetes long, hypertension long, "
                 "nutrition long")
 CLAIMS_PARTIALS = "member_id long, icd_code string, rows long, first_date timestamp_ntz, last_date timestamp_ntz"
-COMBINE = {"first_date": F.min, "last_date": F.max}
+SPAN_PARTIALS = "member_id long, day date, first_session timestamp_ntz, last_session timestamp_ntz"
+COMBINE = {"first_date": F.min, "last_date": F.max, "first_session": F.min, "last_session": F.max}
 
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, columns: dict,
@@ -224,6 +226,35 @@ def stream_input_validation(spark: SparkSession, folder: str, state_dir: str | N
     return qa.union_all(counts)
 
 
+def _standing(changes: BatchTable) -> DataFrame:
+    """Alerts that were raised and not withdrawn since."""
+    return (changes.read().groupBy("member_id", "silent_since", "alert_at").agg(F.max_by("raised", changes.BATCH).alias("raised"))
+            .where("raised").drop("raised"))
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Alerts for members to be scored who have not opened the app for seven days, kept as the app log streams in.
+
+    Each run appends what has changed to the table ``alerts``: new alerts, and alerts withdrawn because a late session
+    disproves them.  A run that was stopped before that finds the same changes again, and one that
+    was stopped after it finds none.  Rows count however late they come.
+    """
+    root = _state_root(spark, "silence_alerts", state_dir)
+    ensure_checkpoint_dir(spark)
+    spans = BatchTable(spark, f"{root}/app_spans", SPAN_PARTIALS)
+    _run(read_log_stream(spark, folder, "test_app_usage", APP_SCHEMA),
+         lambda batch, batch_id: spans.write(hi.daily_spans(batch), batch_id), f"{root}/_checkpoint_app")
+    changes = BatchTable(spark, f"{root}/alerts",
+                         "member_id long, silent_since timestamp_ntz, alert_at timestamp_ntz, raised boolean")
+    due = (hi.silence_alerts(_combined(spans))
+           .join(read_table(spark, folder, "test_members").select("member_id"), "member_id", "left_semi").checkpoint(eager=True))
+    known, keys = _standing(changes), due.columns
+    changed = (due.join(known, keys, "left_anti").withColumn("raised", F.lit(True))
+               .unionByName(known.join(due, keys, "left_anti").withColumn("raised", F.lit(False))))
+    changes.write(changed.checkpoint(eager=True), changes.last_batch() + 1)
+    return _standing(changes)
+
+
 def _stream_scoring_partials(spark: SparkSession, folder: str, root: str) -> PartialTables:
     """Read all waiting files of the three scoring logs into partial tables."""
     tables = PartialTables(spark, root)
