@@ -94,13 +94,21 @@ def near_words(words: DataFrame) -> DataFrame:
         rows.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
+    def stored_level(rows: DataFrame) -> DataFrame:
+        # States at the end of a word are done: they are set aside, the others go on.
+        level = f"{folder}/states/level={next(written)}"
+        rows = rows.withColumn("done", whole)
+        rows.write.option("compression", "zstd").partitionBy("done").parquet(level)
+        return spark.read.schema(rows.schema).parquet(level).filter("not done").drop("done")
+
+    whole = F.endswith("node", F.lit(END))
     both = F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))
-    states = stored(words.select(F.explode(both).alias("term")).select(
+    states = stored_level(words.select(F.explode(both).alias("term")).select(
         F.concat("term", F.lit(END)).alias("term"), F.lit("").alias("node"), F.lit(0).alias("read"), F.lit(0).alias("edits")))
     edited = spark.createDataFrame([], states.schema)
     size = F.length("term") - 2
     exact = F.when(F.startswith("term", F.lit(FORWARDS)), F.floor(size / 2)).otherwise(F.ceil(size / 2)) + 1
-    unread, whole = F.substr("term", F.col("read") + 1), F.endswith("node", F.lit(END))
+    unread = F.substr("term", F.col("read") + 1)
     label = F.substr("child", F.length("node") + 1)
     useful = ~whole | ((F.col("edits") == 1) & (F.col("read") == F.length("term")))
     while True:
@@ -110,7 +118,7 @@ def near_words(words: DataFrame) -> DataFrame:
         if not many:
             break
         below = F.broadcast(edges) if many <= MOST_BROADCAST else edges
-        # The whole edge agrees with the word.  States that have reached a whole word stay.
+        # The whole edge agrees with the word.  Edits that have just reached a whole word need no edge.
         agreed = (states.unionByName(edited).withColumn("next", F.left(unread, F.lit(1))).join(below, ["node", "next"], "left")
                   .filter(whole | F.startswith(unread, label))
                   .select("term", F.coalesce("child", "node").alias("node"),
@@ -125,9 +133,10 @@ def near_words(words: DataFrame) -> DataFrame:
                       F.when(replaced, F.col("read") + long), F.when(lacking, F.col("read") + long - 1)))).alias("read"),
                       F.lit(1).alias("edits"))
                   .filter(useful))
-        states = stored(agreed)
+        states = stored_level(agreed)
     plain = lambda c: F.substr(c, F.lit(2), F.length(c) - 2)
-    ends = (states.unionByName(edited).filter(whole & (F.left("term", F.lit(1)) == F.left("node", F.lit(1))))
+    done = spark.read.schema(states.schema).parquet(f"{folder}/states").filter(whole).select(*states.columns)
+    ends = (done.unionByName(edited).filter(whole & (F.left("term", F.lit(1)) == F.left("node", F.lit(1))))
             .select(F.startswith("term", F.lit(FORWARDS)).alias("forwards"), plain("term").alias("word"), plain("node").alias("near")))
     turned = [F.when(F.col("forwards"), F.col(c)).otherwise(F.reverse(c)).alias(c) for c in ("word", "near")]
     found = stored(ends.select(*turned).distinct())
