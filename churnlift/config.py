@@ -8,7 +8,7 @@ the health plan the jobs were written for.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The first 39 model inputs, in the order the model sees them; input 40 is
 # the treatment flag.  Saved models store this order with them.
@@ -132,11 +132,8 @@ class ModelParams:
     max_bins: int = 32
     seed: int = 42
     validation_share: float = 0.2
+    # Rounds after which the sums of all trees are computed anew from the stored inputs.
     checkpoint_interval: int = 10
-    # Node-id caching pays off for deep trees only; depth-4 trees are cheaper
-    # to ship to the executors at each level.
-    cache_node_ids: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_SETTINGS = Settings()

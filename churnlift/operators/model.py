@@ -2,13 +2,12 @@
 
 The model sees the 39 features plus ``outreach``.  A member's effect is the
 difference between its scores with ``outreach`` forced to 0 and to 1; both
-come from two chained ``transform`` calls over the same rows, so there is no
-self-join.  Churners are up-weighted by negatives / positives, and nothing
+are computed in one pass over the rows, so there is no self-join.  Churners are up-weighted by negatives / positives, and nothing
 recalibrates the scores afterwards, so probabilities and effects are on that
 class-weighted scale.
 
-The model is a Spark ML ``PipelineModel`` (``VectorAssembler`` then
-``GBTClassifier``); it is saved with its ordered input names, one per line.
+The trees are grown as in :mod:`churnlift.operators.trees` and saved as a small
+table, with the model's ordered input names, one per line.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +26,13 @@ from pyspark.sql import functions as F
 from churnlift.config import (DEFAULT_MODEL_PARAMS, LABEL_COLUMN, MODEL_INPUTS, TREATMENT_COLUMN,
                               ModelParams)
 from churnlift.operators.ordering import rank_and_accumulate
+from churnlift.operators.trees import Trees, boosted_trees, numbers
 
 log = logging.getLogger(__name__)
 
 INPUT_NAMES_FILE = "input_names"
-PIPELINE_DIR = "pipeline"
+TREES_DIR = "trees"
+TREES_SCHEMA = "tree int, input array<string>, cut array<double>, gain array<double>, leaf array<double>"
 
 
 class MissingModelInputError(ValueError):
@@ -105,63 +104,59 @@ def _assert_inputs(df: DataFrame, names: Sequence[str]) -> None:
 class SLearner:
     """A fitted churn model and the ordered names of its 40 inputs."""
 
-    def __init__(self, pipeline: PipelineModel, input_names: Sequence[str]):
-        self.pipeline = pipeline
+    def __init__(self, trees: Trees, input_names: Sequence[str]):
+        self.trees = trees
         self.input_names = tuple(input_names)
 
     # ---- fitting -----------------------------------------------------------
     @classmethod
-    def fit(cls, rows: DataFrame, pos_weight: Column | float,
+    def fit(cls, rows: DataFrame, pos_weight: float,
             params: ModelParams = DEFAULT_MODEL_PARAMS,
             input_names: Sequence[str] = MODEL_INPUTS, label: str = LABEL_COLUMN) -> "SLearner":
         """Fit on training rows; churners weigh ``pos_weight``, others 1."""
         _assert_inputs(rows, input_names)
-        weight = pos_weight if isinstance(pos_weight, Column) else F.lit(float(pos_weight))
-        weighted = rows.select(
-            *[F.col(c).cast("double").alias(c) for c in input_names],
-            F.col(label).cast("double").alias("label"),
-            F.when(F.col(label) == 1, weight).otherwise(F.lit(1.0)).cast("double").alias("weight"),
-        )
-        assembler = VectorAssembler(inputCols=list(input_names), outputCol="features",
-                                    handleInvalid="error")
-        gbt = GBTClassifier(
-            featuresCol="features", labelCol="label", weightCol="weight",
-            maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
-            subsamplingRate=params.subsampling_rate,
-            featureSubsetStrategy=params.feature_subset,
-            minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
-            seed=params.seed, checkpointInterval=params.checkpoint_interval,
-            cacheNodeIds=params.cache_node_ids, **params.extra,
-        )
-        model = Pipeline(stages=[assembler, gbt]).fit(weighted)
-        return cls(model, input_names)
+        return cls(boosted_trees(rows, input_names, label, float(pos_weight), params), input_names)
 
-    # ---- scoring -----------------------------------------------------------
-    def _score(self, rows: DataFrame, out: str) -> DataFrame:
-        """Append the churn probability of each row as column ``out``.
+    def importances(self) -> np.ndarray:
+        """Share of each input in what all splits gained."""
+        split = self.trees.feature >= 0
+        gains = np.bincount(self.trees.feature[split], self.trees.gain[split], len(self.input_names))
+        return gains / (gains.sum() or 1)
 
-        ``VectorAssembler`` accepts any numeric input type, so the rows keep
-        their declared column types.
-        """
-        scored = self.pipeline.transform(rows)
-        prob = vector_to_array(F.col("probability")).getItem(1).alias(out)
-        return scored.select(*[F.col(c) for c in rows.columns], prob)
+    # ---- scoring -----------------------------------------------------------
+    def _scores(self, treatments: Sequence[int | None]) -> Column:
+        """Struct of the churn probabilities under each treatment; None is the recorded one."""
+        at = self.input_names.index(TREATMENT_COLUMN) if TREATMENT_COLUMN in self.input_names else -1
+        treated = (self.trees.feature == at).any(axis=1)
+        # Only some trees look at the treatment; the others are summed up once.
+        shared, own = self.trees.only(~treated), self.trees.only(treated)
+        names = [f"p{i}" for i in range(len(treatments))]
+
+        def score(*inputs: pa.Array) -> pa.Array:
+            columns = [numbers(column) for column in inputs]
+            base, found = shared.sums(columns), []
+            for treatment in treatments:
+                if treatment is not None:
+                    columns[at] = np.full(len(base), float(treatment))
+                found.append(pa.array(1 / (1 + np.exp(-2 * (base + own.sums(columns))))))
+            return pa.StructArray.from_arrays(found, names)
+
+        inputs = [F.lit(0.0) if c == TREATMENT_COLUMN and None not in treatments else F.col(c).cast("double")
+                  for c in self.input_names]
+        return F.arrow_udf(score, ", ".join(f"{n} double" for n in names))(*inputs)
 
     def probability(self, rows: DataFrame, out: str = "churn_prob") -> DataFrame:
+        """Append the churn probability of each row as column ``out``."""
         _assert_inputs(rows, self.input_names)
-        return self._score(rows, out)
+        return rows.select("*", self._scores([None])["p0"].alias(out))
 
     def effects(self, matrix: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """p0, p1, cate = p0 - p1 and cate in percentage points for every row."""
         _assert_inputs(matrix, [c for c in self.input_names if c != TREATMENT_COLUMN])
-        base = matrix.withColumn(TREATMENT_COLUMN, F.lit(0))
-        with0 = self._score(base, "churn_prob_no_outreach")
-        with1 = self._score(with0.withColumn(TREATMENT_COLUMN, F.lit(1)),
-                            "churn_prob_with_outreach")
-        cate = F.col("churn_prob_no_outreach") - F.col("churn_prob_with_outreach")
-        return with1.select(
-            "member_id", "churn_prob_no_outreach", "churn_prob_with_outreach",
-            cate.alias("cate"), (cate * 100).alias("cate_percentage_points"), *carry)
+        p0, p1 = F.col("_scores.p0"), F.col("_scores.p1")
+        return matrix.withColumn("_scores", self._scores([0, 1])).select(
+            "member_id", p0.alias("churn_prob_no_outreach"), p1.alias("churn_prob_with_outreach"),
+            (p0 - p1).alias("cate"), ((p0 - p1) * 100).alias("cate_percentage_points"), *carry)
 
     def observed(self, table: DataFrame) -> DataFrame:
         """Probability under each member's recorded outreach."""
@@ -170,8 +165,11 @@ class SLearner:
 
     # ---- storage -----------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the pipeline and the input names (one per line, in input order) to a new folder."""
-        self.pipeline.save(f"{path}/{PIPELINE_DIR}")
+        """Write the trees and the input names (one per line, in input order) to a new folder."""
+        t = self.trees
+        rows = [(i, [self.input_names[f] if f >= 0 else None for f in t.feature[i]], t.cut[i].tolist(), t.gain[i].tolist(),
+                 t.leaf[i].tolist()) for i in range(len(t.leaf))]
+        spark.createDataFrame(rows, TREES_SCHEMA).coalesce(1).write.parquet(f"{path}/{TREES_DIR}")
         names = spark.createDataFrame([(n,) for n in self.input_names], "value string")
         names.coalesce(1).write.text(f"{path}/{INPUT_NAMES_FILE}")
 
@@ -192,13 +190,14 @@ class SLearner:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SLearner":
-        pipeline = PipelineModel.load(f"{path}/{PIPELINE_DIR}")
         # Forty short lines written as one file: reading keeps their order.
         names = [r.value for r in spark.read.text(f"{path}/{INPUT_NAMES_FILE}").collect()]
-        assembler_inputs = pipeline.stages[0].getInputCols()
-        if list(assembler_inputs) != names:
+        rows = spark.read.schema(TREES_SCHEMA).parquet(f"{path}/{TREES_DIR}").orderBy("tree").collect()
+        places = {None: -1} | {name: i for i, name in enumerate(names)}
+        if not all(name in places for r in rows for name in r["input"]):
             raise ValueError("saved input names do not match the model's inputs")
-        return cls(pipeline, names)
+        feature = np.array([[places[name] for name in r["input"]] for r in rows], np.int16)
+        return cls(Trees(feature, *[np.array([r[c] for r in rows]) for c in ("cut", "gain", "leaf")]), names)
 
 
 def calibrated(rows: DataFrame, known: DataFrame, score: str = "p", label: str = LABEL_COLUMN) -> DataFrame:

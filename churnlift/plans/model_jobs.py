@@ -90,7 +90,7 @@ def train(spark: SparkSession, population: Population,
 
 
 def load_saved_model(spark: SparkSession, path: str) -> SLearner:
-    """Load a model folder written by :func:`train` (pipeline and input names)."""
+    """Load a model folder written by :func:`train` (trees and input names)."""
     return SLearner.load(spark, path)
 
 
@@ -439,6 +439,5 @@ def model_feature_importance(spark: SparkSession, folder: str,
                              params: ModelParams = DEFAULT_MODEL_PARAMS) -> DataFrame:
     """Importance of each of the 40 model inputs in the fitted booster (sums to 1)."""
     model = load_saved_model(spark, trained_model_path(spark, folder, params))
-    weights = model.pipeline.stages[-1].featureImportances.toArray()
-    rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(model.input_names, weights))]
+    rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(model.input_names, model.importances()))]
     return spark.createDataFrame(rows, "position int, name string, importance double")
