@@ -44,9 +44,16 @@ class Trees:
 
     def sums(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The sum of all trees' leaves for every row."""
+        # Places among an input's few cuts stand for its values: most take one byte, which is quicker to compare.
+        cuts = {i: np.unique(self.cut[self.feature == i]) for i in np.unique(self.feature).tolist() if i >= 0}
+        kind = np.min_scalar_type(max(map(len, cuts.values()), default=0))
+        places, cut_places = {0: columns[0]}, np.zeros(self.cut.shape, kind)
+        for i, known in cuts.items():
+            places[i] = np.where(np.isnan(columns[i]), 0, np.searchsorted(known, columns[i])).astype(kind)
+            cut_places[self.feature == i] = np.searchsorted(known, self.cut[self.feature == i])
         total = np.zeros(len(columns[0]))
-        for feature, cut, leaf in zip(self.feature, self.cut, self.leaf):
-            total += leaf[positions(columns, feature, cut, len(leaf).bit_length() - 1)]
+        for feature, cut, leaf in zip(self.feature, cut_places, self.leaf):
+            total += leaf.take(positions(places, feature, cut, len(leaf).bit_length() - 1))
         return total
 
 
@@ -54,11 +61,12 @@ def positions(columns: Sequence[np.ndarray], feature: np.ndarray, cut: np.ndarra
     """Where each row is ``height`` levels below ``node``, counted from the left."""
     if height == 0 or feature[node] < 0:
         return np.zeros(len(columns[0]), np.uint8)
-    right = columns[feature[node]] > cut[node]
+    right = (columns[feature[node]] > cut[node]).view(np.uint8)
     if height == 1:
-        return right.view(np.uint8)
+        return right
     low, high = [positions(columns, feature, cut, height - 1, 2 * node + side) for side in (1, 2)]
-    return np.where(right, high + np.uint8(1 << height - 1), low)
+    # Takes high + 2 ** (height - 1) where right is 1, else low; bit by bit, which is several times quicker than np.where.
+    return low ^ ((low ^ high ^ np.uint8(1 << height - 1)) & -right)
 
 
 # --------------------------------------------------------------------------

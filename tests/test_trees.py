@@ -45,3 +45,16 @@ def test_a_round_reads_small_blocks(members):
     assert [len(c) for c in cuts] == [31, 1]
     blocks = tr.binned(members, names, cuts, ["churn"]).collect()
     assert len(blocks) == 3 and sum(b.nbytes for b in blocks) == 3 * 6000
+
+
+def test_rows_are_scored_by_the_places_of_their_values_among_the_cuts(monkeypatch):
+    """The places take a byte a value; sums are those of the plain comparisons, also at a cut and without a number."""
+    draw = np.random.default_rng(2)
+    columns = [draw.integers(0, 40, 3000) / 2 for _ in range(4)]
+    columns[2][:5] = np.nan
+    trees = tr.Trees(draw.integers(-1, 4, (20, 7)), draw.integers(0, 40, (20, 7)) / 2, np.zeros((20, 7)), draw.normal(size=(20, 8)))
+    plain = sum(leaf[tr.positions(columns, feature, cut, 3)] for feature, cut, leaf in zip(trees.feature, trees.cut, trees.leaf))
+    compared, positions = set(), tr.positions
+    monkeypatch.setattr(tr, "positions", lambda values, *rest: compared.update(v.dtype for i, v in values.items() if i) or positions(values, *rest))
+    assert np.array_equal(trees.sums(columns), plain)
+    assert compared == {np.dtype(np.uint8)}
