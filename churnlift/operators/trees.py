@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ SUMMARY_VALUES = 512
 #: Members and positive members are summed up in one number: members below this factor, the others above.
 PACK = float(1 << 26)
 #: Rows counted at a time, few enough to stay in a core's own cache.
-PIECE = 1 << 15
+PIECE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -133,10 +134,37 @@ def joint_inputs(sizes: Sequence[int]) -> list[list[int]]:
     return groups
 
 
+class Coded:
+    """The inputs of some rows as one number for each group of inputs that are counted together."""
+
+    def __init__(self, codes: np.ndarray, groups: Sequence[Sequence[int]], sizes: Sequence[int]):
+        self.codes, self.groups, self.sizes = codes, groups, sizes
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        """The intervals of an input."""
+        at = next(k for k, group in enumerate(self.groups) if i in group)
+        shape = [self.sizes[j] for j in self.groups[at]]
+        return np.indices(shape, np.uint8)[self.groups[at].index(i)].ravel()[self.codes[at]]
+
+
+def joined(groups: Sequence[Sequence[int]], sizes: Sequence[int]) -> Callable:
+    """Cuts blocks into pieces of (joint codes of the inputs, label)."""
+    def run(block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, block.shape[1], PIECE):
+            piece = block[:, start:start + PIECE]
+            codes = np.zeros((len(groups), piece.shape[1]), np.uint16)
+            for code, group in zip(codes, groups):
+                for i in group:
+                    code *= np.uint16(sizes[i])
+                    code += piece[i]
+            yield codes, piece[-1].copy()
+    return run
+
+
 def node_sums(pieces: Iterator[tuple], groups: Sequence[Sequence[int]], sizes: Sequence[int], nodes: int) -> np.ndarray:
-    """Sums by node, input and interval over pieces of a block.
+    """Sums by node, input and interval.
 
-    A piece has the intervals of its rows, the rows that count, and for each of those its node and its values to add up.
+    A piece has the joint codes of its rows, the rows that count, and for each of those its node and its values to add up.
     """
     shapes = [[sizes[i] for i in group] for group in groups]
     joint = None
@@ -144,11 +172,7 @@ def node_sums(pieces: Iterator[tuple], groups: Sequence[Sequence[int]], sizes: S
         if joint is None:
             joint = [np.zeros((len(values), nodes * int(np.prod(shape)))) for shape in shapes]
         node = node.astype(np.int64)
-        for group, shape, found in zip(groups, shapes, joint):
-            code = codes[group[0]].astype(np.uint16)
-            for i in group[1:]:
-                code *= np.uint16(sizes[i])
-                code += codes[i]
+        for code, shape, found in zip(codes, shapes, joint):
             key = node * int(np.prod(shape))
             key += code[rows]
             for k, value in enumerate(values):
@@ -202,7 +226,7 @@ class _Tree:
 
     def __init__(self, depth: int):
         self.depth = depth
-        self.feature, self.cut = np.full((1 << depth) - 1, -1, np.int16), np.zeros((1 << depth) - 1, np.int16)
+        self.feature, self.cut = np.full((1 << depth) - 1, -1, np.int16), np.zeros((1 << depth) - 1, np.uint8)
         self.gain, self.leaf = np.zeros((1 << depth) - 1), np.zeros(1 << depth)
 
     def split(self, level: int, place: int, split: Split) -> None:
@@ -232,7 +256,11 @@ def boosted_trees(rows: DataFrame, names: Sequence[str], label: str, pos_weight:
     cuts = input_cuts(rows, names, params.max_bins)
     sizes = [len(c) + 1 for c in cuts]
     groups = joint_inputs(sizes)
-    blocks = binned(rows, names, cuts, [label]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = binned(rows, names, cuts, [label]).flatMap(joined(groups, sizes)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Without the checkpoint, every job of every round would carry the plan that made the rows.
+    blocks.checkpoint()
+    blocks.count()
+    rows.unpersist()
     pick = np.random.default_rng(params.seed)
     tried = int(np.ceil(float(params.feature_subset) * len(names)))
     trees: list[_Tree] = []
@@ -241,9 +269,9 @@ def boosted_trees(rows: DataFrame, names: Sequence[str], label: str, pos_weight:
         # The sums so far follow from the last ones; now and then from all trees, which keeps a lost block cheap to restore.
         previous = state
         if number % params.checkpoint_interval == 0:
-            state = blocks.map(_with_sums(list(trees)))
+            state = blocks.map(_with_sums(list(trees), groups, sizes))
         else:
-            state = previous.map(_with_tree(trees[-1]))
+            state = previous.map(_with_tree(trees[-1], groups, sizes))
         state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         tree, sums = _Tree(params.max_depth), {}
         wanted = [0]
@@ -276,49 +304,52 @@ def boosted_trees(rows: DataFrame, names: Sequence[str], label: str, pos_weight:
         if number:
             tree.leaf *= params.step_size
         trees.append(tree)
-    for kept in (state, blocks, rows):
+    for kept in (state, blocks):
         kept.unpersist()
     return _finished(trees, cuts)
 
 
-def _with_sums(trees: list[_Tree]) -> Callable:
-    def run(block: np.ndarray):
-        total = np.zeros(block.shape[1])
+def _with_sums(trees: list[_Tree], groups: list[list[int]], sizes: list[int]) -> Callable:
+    def run(item: tuple[np.ndarray, np.ndarray]):
+        total = np.zeros(len(item[1]))
         for tree in trees:
-            total += tree.leaf[positions(block, tree.feature, tree.cut, tree.depth)]
-        return block, total
+            total += _leaves(tree, Coded(item[0], groups, sizes))
+        return *item, total
     return run
 
 
-def _with_tree(tree: _Tree) -> Callable:
-    def run(item: tuple[np.ndarray, np.ndarray]):
-        block, total = item
-        return block, total + tree.leaf[positions(block, tree.feature, tree.cut, tree.depth)]
+def _with_tree(tree: _Tree, groups: list[list[int]], sizes: list[int]) -> Callable:
+    def run(item: tuple[np.ndarray, np.ndarray, np.ndarray]):
+        return *item[:2], item[2] + _leaves(tree, Coded(item[0], groups, sizes))
     return run
 
 
+def _leaves(tree: _Tree, inputs: Coded) -> np.ndarray:
+    return tree.leaf.take(positions(inputs, tree.feature, tree.cut, tree.depth))
+
+
 def _residual_sums(tree: _Tree, level: int, wanted: list[int], number: int, groups: list[list[int]], sizes: list[int],
                    pos_weight: float, params: ModelParams) -> Callable:
     """Members, weights and weighted slopes of the nodes ``wanted`` of a level, summed up over a partition."""
     slots = np.full(1 << level, 255, np.uint8)
     slots[wanted] = range(len(wanted))
 
-    def pieces(block: np.ndarray, total: np.ndarray, draw: np.random.Generator) -> Iterator[tuple]:
-        for start in range(0, len(total), PIECE):
-            codes, sums = block[:, start:start + PIECE], total[start:start + PIECE]
-            slot = slots[positions(codes, tree.feature, tree.cut, level)]
+    def pieces(items: Iterator[tuple], draw: np.random.Generator) -> Iterator[tuple]:
+        for codes, labels, sums in items:
+            slot = slots[positions(Coded(codes, groups, sizes), tree.feature, tree.cut, level)]
             rows = np.flatnonzero((draw.random(len(sums), np.float32) < params.subsampling_rate) & (slot != 255))
-            label = codes[-1][rows].astype(np.float64)
+            label = labels[rows].astype(np.float64)
             slope = 2 * label - 1
             if number:
                 slope *= 4 / (1 + np.exp(2 * slope * sums[rows]))
             slope *= 1 + (pos_weight - 1) * label
             yield codes, rows, slot[rows], [1 + PACK * label, slope]
 
-    def run(index: int, items: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        for block, total in items:
+    def run(index: int, items: Iterator[tuple]) -> Iterator[np.ndarray]:
+        first = next(items, None)
+        if first is not None:
             draw = np.random.default_rng([params.seed, number, index])
-            packed, slopes = node_sums(pieces(block, total, draw), groups, sizes, len(wanted))
+            packed, slopes = node_sums(pieces(chain([first], items), draw), groups, sizes, len(wanted))
             members, positive = unpacked(packed)
             yield np.stack([members, members + (pos_weight - 1) * positive, slopes])
     return run

@@ -47,6 +47,19 @@ def test_a_round_reads_small_blocks(members):
     assert len(blocks) == 3 and sum(b.nbytes for b in blocks) == 3 * 6000
 
 
+def test_large_blocks_are_dealt_in_pieces_that_keep_every_interval(monkeypatch):
+    monkeypatch.setattr(tr, "PIECE", 1000)
+    sizes = [32, 2, 30, 7, 25]
+    draw = np.random.default_rng(1)
+    block = np.stack([draw.integers(0, n, 2500) for n in [*sizes, 2]]).astype(np.uint8)
+    groups = tr.joint_inputs(sizes)
+    pieces = list(tr.joined(groups, sizes)(block))
+    assert [len(label) for _, label in pieces] == [1000, 1000, 500]
+    for i in range(len(sizes)):
+        assert np.array_equal(np.concatenate([tr.Coded(codes, groups, sizes)[i] for codes, _ in pieces]), block[i])
+    assert np.array_equal(np.concatenate([label for _, label in pieces]), block[-1])
+
+
 def test_rows_are_scored_by_the_places_of_their_values_among_the_cuts(monkeypatch):
     """The places take a byte a value; sums are those of the plain comparisons, also at a cut and without a number."""
     draw = np.random.default_rng(2)
