@@ -136,5 +136,17 @@ class ModelParams:
     checkpoint_interval: int = 10
 
 
+@dataclass(frozen=True)
+class ForestParams:
+    """Random forests that predict churn and contact for the corrected effect of outreach."""
+
+    trees: int = 50
+    max_depth: int = 7
+    min_instances_per_node: int = 40
+    max_bins: int = 32
+    folds: int = 5
+    seed: int = 42
+
+
 DEFAULT_SETTINGS = Settings()
 DEFAULT_MODEL_PARAMS = ModelParams()

@@ -7,17 +7,15 @@ whose effects differ most, and pairs of similar members of whom one was contacte
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlift.config import FEATURE_COLUMNS
+from churnlift.config import FEATURE_COLUMNS, ForestParams
 from churnlift.operators.model import training_partitions
+from churnlift.operators.trees import numbers, random_forests
 
 #: Nobody's chance of having been contacted counts as closer to 0 or 1 than this.
 LEAST_CHANCE = 0.01
@@ -27,28 +25,6 @@ LEAST_CHANCE = 0.01
 # Average effect
 # --------------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class ForestParams:
-    """Random forests that predict churn and contact for the corrected effect."""
-
-    trees: int = 50
-    max_depth: int = 7
-    min_instances_per_node: int = 40
-    folds: int = 5
-    seed: int = 42
-
-
-def _forest(rows: DataFrame, label: str, params: ForestParams):
-    # Trees draw their rows by partition, so the rows come in an order that only the keys set.
-    model = RandomForestClassifier(
-        featuresCol="_inputs", labelCol=label, numTrees=params.trees, maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy="all", seed=params.seed,
-        predictionCol="_class", rawPredictionCol="_raw", probabilityCol="_p").fit(rows)
-    if model.numClasses < 2:
-        raise ValueError(f"one fold of the members has no second value of {label}")
-    return model
-
-
 def robust_scores(table: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Each member's doubly robust effect score, from models fitted on the other folds.
 
@@ -56,25 +32,28 @@ def robust_scores(table: DataFrame, params: ForestParams = ForestParams()) -> Da
     effect plus the member's own surprise, weighed by how unlikely its treatment was.  Its mean is right if either
     the churn models or the contact model are.
     """
-    count = table.count()
-    fold = F.pmod(F.xxhash64(F.lit(params.seed), F.col("member_id")), F.lit(params.folds))
-    inputs = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="_inputs")
-    numbers = [F.col(c).cast("double").alias(c) for c in ("outreach", "churn")]
-    rows = (inputs.transform(table).select("member_id", "_inputs", fold.alias("_fold"), *numbers)
-            .repartition(training_partitions(count), "member_id").sortWithinPartitions("member_id")
+    fold = F.pmod(F.xxhash64(F.lit(params.seed), F.col("member_id")), F.lit(params.folds)).cast("int")
+    # Trees draw their rows by partition, so the rows come in an order that only the keys set.
+    rows = (table.select("member_id", fold.alias("_fold"), *FEATURE_COLUMNS, "outreach", "churn")
+            .repartition(training_partitions(table.count()), "member_id").sortWithinPartitions("_fold", "member_id")
             .checkpoint(eager=True))
-    scored = None
-    for k in range(params.folds):
-        others, part = rows.filter(F.col("_fold") != k), rows.filter(F.col("_fold") == k)
-        for name, model in (("e", _forest(others, "outreach", params)),
-                            ("m0", _forest(others.filter("outreach = 0"), "churn", params)),
-                            ("m1", _forest(others.filter("outreach = 1"), "churn", params))):
-            part = model.transform(part).withColumn(name, vector_to_array("_p")[1]).drop("_p", "_raw", "_class")
-        part = part.drop("_inputs", "_fold")
-        scored = part if scored is None else scored.unionByName(part)
+    targets = [("outreach", None), ("churn", ("outreach", 0)), ("churn", ("outreach", 1))]
+    forests = [random_forests(rows.filter(F.col("_fold") != k), FEATURE_COLUMNS, targets, params) for k in range(params.folds)]
+
+    def predict(folds: pa.Array, *inputs: pa.Array) -> pa.Array:
+        folds, columns = folds.to_numpy(zero_copy_only=False), [numbers(column) for column in inputs]
+        found = np.zeros((len(targets), len(folds)))
+        for k in np.unique(folds):
+            part = folds == k
+            values = [column[part] for column in columns]
+            found[:, part] = [trees.sums(values) / params.trees for trees in forests[k]]
+        return pa.StructArray.from_arrays(list(map(pa.array, found)), ["e", "m0", "m1"])
+
+    chances = F.arrow_udf(predict, "e double, m0 double, m1 double")("_fold", *FEATURE_COLUMNS)
+    scored = rows.select("member_id", "outreach", "churn", chances.alias("_chances")).select("*", "_chances.*")
     t, y, m0, m1 = [F.col(c) for c in ("outreach", "churn", "m0", "m1")]
     e = F.least(F.greatest("e", F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE))
-    return scored.select("member_id", t.cast("int").alias("outreach"), y.cast("int").alias("churn"),
+    return scored.select("member_id", "outreach", "churn",
                          (m0 - m1 + (1 - t) * (y - m0) / (1 - e) - t * (y - m1) / e).alias("score"))
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from math import factorial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from churnlift.config import ModelParams
+from churnlift.config import ForestParams, ModelParams
 
 #: Inputs are counted together as long as they have no more combinations of intervals than this.
 JOINT_CELLS = 1024
@@ -353,3 +354,98 @@ def _residual_sums(tree: _Tree, level: int, wanted: list[int], number: int, grou
             members, positive = unpacked(packed)
             yield np.stack([members, members + (pos_weight - 1) * positive, slopes])
     return run
+
+
+# --------------------------------------------------------------------------
+# Random forests
+# --------------------------------------------------------------------------
+
+#: What a forest predicts: a 0/1 column, and if only some rows count another such column with the value they have.
+Target = tuple[str, tuple[str, int] | None]
+#: How often a row is drawn, with replacement, for each of 65,536 equally likely numbers.
+TIMES_DRAWN = np.searchsorted(np.cumsum([np.exp(-1) / factorial(k) for k in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+def random_forests(rows: DataFrame, names: Sequence[str], targets: Sequence[Target], params: ForestParams) -> list[Trees]:
+    """A forest for each target: the mean of its trees' leaves is the chance of label 1.
+
+    Every tree draws its own rows, by partition.  All trees of all forests grow by a level in one pass over the rows; their
+    sums are added up and searched for splits one tree at a time on the executors.
+    """
+    others = sorted({column for label, only in targets for column in [label, *(only or ())[:1]]})
+    cuts = input_cuts(rows, names, params.max_bins)
+    sizes = [len(c) + 1 for c in cuts]
+    blocks = binned(rows, names, cuts, others).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    places = {column: len(names) + i for i, column in enumerate(others)}
+    chosen = [(places[label], only and (places[only[0]], only[1])) for label, only in targets]
+    forests = [[_Tree(params.max_depth) for _ in range(params.trees)] for _ in targets]
+    wanted = {(k, i): [0] for k in range(len(targets)) for i in range(params.trees)}
+    for level in range(params.max_depth):
+        found = (blocks.mapPartitionsWithIndex(_forest_sums(forests, level, wanted, chosen, sizes, params.seed))
+                 .reduceByKey(np.add).mapValues(_forest_splits(sizes, params.min_instances_per_node)).collectAsMap())
+        if level == 0:
+            for k, (label, _) in enumerate(targets):
+                rates = [found[k, i][0] if (k, i) in found else 0.0 for i in range(params.trees)]
+                if not 0 < sum(rates) < params.trees:
+                    raise ValueError(f"a forest needs members with both values of {label}")
+                for tree, rate in zip(forests[k], rates):
+                    tree.leaf[0] = rate
+        following = {}
+        for (k, i), (_, splits) in found.items():
+            for place, split in zip(wanted[k, i], splits):
+                if split:
+                    forests[k][i].split(level, place, split)
+                    following.setdefault((k, i), []).extend(
+                        2 * place + side for side in (0, 1) if split.sides[side, 0] >= 2 * params.min_instances_per_node)
+        wanted = {tree: nodes for tree, nodes in following.items() if nodes}
+        if not wanted:
+            break
+    blocks.unpersist()
+    return [_finished(trees, cuts) for trees in forests]
+
+
+def _forest_sums(forests: list[list[_Tree]], level: int, wanted: dict[tuple[int, int], list[int]], chosen: list[tuple],
+                 sizes: list[int], seed: int) -> Callable:
+    """Members and members of label 1 by node, input and interval for each tree that still grows, summed up over a partition."""
+    groups, used = joint_inputs(sizes), _used(sizes)
+
+    def run(index: int, blocks: Iterator[np.ndarray]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        for block in blocks:
+            for k, (label, only) in enumerate(chosen):
+                part = block[[*range(len(sizes)), label]]
+                if only:
+                    part = part[:, block[only[0]] == only[1]]
+                pieces = [(part[:, n * PIECE:(n + 1) * PIECE], codes, 1 + PACK * labels)
+                          for n, (codes, labels) in enumerate(joined(groups, sizes)(part))]
+                for i, tree in enumerate(forests[k] if pieces else ()):
+                    if (k, i) in wanted:
+                        nodes = wanted[k, i]
+                        drawn = _drawn(pieces, tree, level, nodes, np.random.default_rng([seed, k, i, index]))
+                        packed = node_sums(drawn, groups, sizes, len(nodes))[0]
+                        yield (k, i), np.stack(unpacked(packed[:, used])).astype(np.int32)
+    return run
+
+
+def _drawn(pieces: list[tuple], tree: _Tree, level: int, nodes: list[int], draw: np.random.Generator) -> Iterator[tuple]:
+    slots = np.full(1 << level, 255, np.uint8)
+    slots[nodes] = range(len(nodes))
+    for inputs, codes, values in pieces:
+        times = TIMES_DRAWN[draw.integers(0, 1 << 16, len(values), np.uint16)]
+        slot = slots[positions(inputs, tree.feature, tree.cut, level)]
+        rows = np.flatnonzero((times > 0) & (slot != 255))
+        yield codes, rows, slot[rows], [times[rows] * values[rows]]
+
+
+def _used(sizes: Sequence[int]) -> np.ndarray:
+    """Which intervals each input has."""
+    return np.arange(max(sizes)) < np.array(sizes)[:, None]
+
+
+def _forest_splits(sizes: list[int], least: int) -> Callable:
+    """The share of label 1 in the first node, and the best split of every node."""
+    def run(counts: np.ndarray) -> tuple[float, list[Split | None]]:
+        sums = np.zeros((*counts.shape[:2], len(sizes), max(sizes)))
+        sums[:, :, _used(sizes)] = counts
+        members, positive = sums[:, 0, 0].sum(axis=1)
+        return positive / max(members, 1), [best_split(sums[[0, 0, 1], node], least) for node in range(sums.shape[1])]
+    return run

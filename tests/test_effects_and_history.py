@@ -43,6 +43,17 @@ def test_robust_effect_finds_the_effect_that_contact_hides(invented):
         ef.robust_effect(invented.filter("outreach = 1"), params)
 
 
+def test_the_forests_of_a_fold_share_one_pass_a_level(spark, invented):
+    """However many trees there are: two jobs describe the inputs of a fold, one grows each level."""
+    context, jobs = spark.sparkContext, []
+    for trees in (2, 12):
+        context.setJobGroup(f"forests-{trees}", "")
+        ef.robust_scores(invented, ef.ForestParams(trees=trees, max_depth=3, folds=2))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"forests-{trees}")))
+    context.setJobGroup("others", "")
+    assert jobs[0] == jobs[1] < 20
+
+
 def test_effect_tree_splits_where_the_effect_changes(invented):
     rules = ef.effect_tree(invented, ["has_diabetes", "days_since_signup"], depth=1)
     column, value, _ = rules[0][0]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlift.config import ModelParams
+from churnlift.config import ForestParams, ModelParams
 from churnlift.operators import trees as tr
 
 
@@ -71,3 +71,24 @@ def test_rows_are_scored_by_the_places_of_their_values_among_the_cuts(monkeypatc
     monkeypatch.setattr(tr, "positions", lambda values, *rest: compared.update(v.dtype for i, v in values.items() if i) or positions(values, *rest))
     assert np.array_equal(trees.sums(columns), plain)
     assert compared == {np.dtype(np.uint8)}
+
+
+def test_forests_predict_the_rates_of_their_own_rows(members):
+    """Each forest learns from the rows of its target only; averages over drawn rows are close to the plain ones."""
+    params = ForestParams(trees=30, max_depth=2, max_bins=128)
+    everyone, flagged = tr.random_forests(members, ["days", "flag"], [("churn", None), ("churn", ("flag", 1))], params)
+    assert set(everyone.feature[:, 0]) == {0} and everyone.cut[:, 0] == pytest.approx(44.5, abs=3)
+    assert 1 not in flagged.feature
+    days, flag, churn = np.array(members.select("days", "flag", "churn").collect()).T
+    for old in (False, True):
+        part = (days > 44) == old
+        at = [np.array([80.0 if old else 10.0]), np.array([1.0])]
+        assert flagged.sums(at)[0] / 30 == pytest.approx(churn[part & (flag == 1)].mean(), abs=0.05)
+        assert everyone.sums(at)[0] / 30 == pytest.approx(churn[part & (flag == 1)].mean(), abs=0.05)
+    with pytest.raises(ValueError, match="both values of churn"):
+        tr.random_forests(members.filter("churn = 1"), ["days"], [("churn", None)], params)
+
+
+def test_rows_are_drawn_with_replacement():
+    share = np.bincount(tr.TIMES_DRAWN, minlength=4)[:4] / len(tr.TIMES_DRAWN)
+    assert share == pytest.approx([np.exp(-1), np.exp(-1), np.exp(-1) / 2, np.exp(-1) / 6], abs=1e-4)
