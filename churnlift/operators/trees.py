@@ -363,7 +363,8 @@ def _residual_sums(tree: _Tree, level: int, wanted: list[int], number: int, grou
 #: What a forest predicts: a 0/1 column, and if only some rows count another such column with the value they have.
 Target = tuple[str, tuple[str, int] | None]
 #: How often a row is drawn, with replacement, for each of 65,536 equally likely numbers.
-TIMES_DRAWN = np.searchsorted(np.cumsum([np.exp(-1) / factorial(k) for k in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+TIMES_DRAWN = np.searchsorted(np.cumsum([np.exp(-1) / factorial(k) for k in range(9)]),
+                              (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
 def random_forests(rows: DataFrame, names: Sequence[str], targets: Sequence[Target], params: ForestParams) -> list[Trees]:
